@@ -140,3 +140,29 @@ class Catalogue:
             "longest_chains": self.chains,
             "chains_named": self.chains_named,
         }
+
+
+class LakeCatalogue(Catalogue):
+    """The marts built from normalised tables already written to a lake's silver layer."""
+
+    def __init__(self, spark: SparkSession, lake, ladder: dict[str, int] | None = None, root: str | None = None):
+        super().__init__(spark, root or "", ladder=ladder)
+        self.lake = lake
+
+    @cached_property
+    def dim_entity(self) -> DataFrame:
+        return self.lake.read_table("silver", "dim_entity")
+
+    def dim(self, family: str) -> DataFrame:
+        return self.lake.read_table("silver", f"dim_{family}")
+
+    def bridge(self, family: str) -> DataFrame:
+        return self.lake.read_table("silver", f"bridge_{family}")
+
+    @cached_property
+    def fact_edge(self) -> DataFrame:
+        return self.lake.read_table("silver", "fact_edge")
+
+    @cached_property
+    def edge_reciprocity(self) -> DataFrame:
+        return self.lake.read_table("silver", "edge_reciprocity")

@@ -1,0 +1 @@
+"""Writing tables: layered lake tables, versioned publishing, snapshots and compaction."""
