@@ -27,8 +27,9 @@ GOLD_TABLES = (
 
 
 def _report(spark: SparkSession, lake: Lake, layer: str, names) -> DataFrame:
-    rows = [(n, lake.read_table(layer, n).count()) for n in names]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    counts = lake.row_counts(layer, names).collect()
+    by_name = {r["table_name"]: r["row_count"] for r in counts}
+    return spark.createDataFrame([(n, by_name[n]) for n in names], "table_name string, row_count bigint")
 
 
 def run_silver(spark: SparkSession, raw: DataFrame, lake: Lake, strict: bool = False) -> DataFrame:
@@ -43,8 +44,7 @@ def run_silver(spark: SparkSession, raw: DataFrame, lake: Lake, strict: bool = F
     quality.require_gate(verdict, strict=strict)
     lake.ensure_layers()
     try:
-        for name, df in cat.silver_tables().items():
-            lake.write_table(df, "silver", name)
+        lake.write_tables("silver", cat.silver_tables())
     finally:
         cat.parsed.unpersist()
     return _report(spark, lake, "silver", SILVER_TABLES)
@@ -61,12 +61,16 @@ def run_gold(spark: SparkSession, lake: Lake, ladder: dict[str, int]) -> DataFra
     lake.write_table(cat.summary, "gold", "entity_summary")
     summary = lake.read_table("gold", "entity_summary")
     level_sets = summary.select("entity_id", F.col("levels").alias("labels"))
-    lake.write_table(marts.edge_neighbors(cat.fact_edge, cat.dim_entity, level_sets), "gold", "edge_neighbors")
-    for fam in ("level", "type", "attribute"):
-        lake.write_table(cat.stats(fam), "gold", f"stats_by_{fam}")
     ranks = graph.stage_rank(cat.dim_entity, level_sets, cat.ranks)
     dag = graph.advancing_edges(cat.fact_edge, ranks)
-    lake.write_table(graph.longest_chains(dag, cat.rounds), "gold", "longest_chains")
+    lake.write_tables(
+        "gold",
+        {
+            "edge_neighbors": marts.edge_neighbors(cat.fact_edge, cat.dim_entity, level_sets),
+            **{f"stats_by_{fam}": cat.stats(fam) for fam in ("level", "type", "attribute")},
+            "longest_chains": graph.longest_chains(dag, cat.rounds),
+        },
+    )
     chains = lake.read_table("gold", "longest_chains")
     lake.write_table(marts.chains_named(chains, cat.dim_entity), "gold", "chains_named")
     return _report(spark, lake, "gold", GOLD_TABLES)

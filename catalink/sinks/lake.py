@@ -46,6 +46,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._swapped: dict[tuple[str, str], str] = {}
 
     # ---- layers --------------------------------------------------------
     def ensure_layers(self, layers=LAYERS) -> None:
@@ -67,12 +68,24 @@ class Lake:
 
     def swap_in(self, layer: str, name: str, version: str, path: str) -> None:
         """Point ``<layer>.<name>`` at a completed version folder."""
-        self.ensure_layers([layer])
-        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-        self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
-        row = [(layer, name, version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
-        entry = self.spark.createDataFrame(row, "layer string, name string, version string, path string, published_at timestamp")
+        self.swap_in_many([(layer, name, version, path)])
+
+    def swap_in_many(self, staged: list[tuple[str, str, str, str]]) -> None:
+        """Point several tables at completed version folders with one manifest append.
+
+        The manifest rows of one append become visible together, so readers
+        resolving through the manifest see all of these tables switch at once.
+        """
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        for layer, name, _, path in staged:
+            self.ensure_layers([layer])
+            self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+            self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+        rows = [(layer, name, version, path, now) for layer, name, version, path in staged]
+        entry = self.spark.createDataFrame(rows, "layer string, name string, version string, path string, published_at timestamp")
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{MANIFEST}")
+        for layer, name, _, path in staged:
+            self._swapped[(layer, name)] = path
 
     def write_table(self, df: DataFrame, layer: str, name: str, num_files: int | None = None) -> str:
         """Fully replace ``<layer>.<name>`` with ``df``; returns the new version."""
@@ -80,9 +93,23 @@ class Lake:
         self.swap_in(layer, name, version, path)
         return version
 
+    def write_tables(self, layer: str, tables: dict[str, DataFrame]) -> None:
+        """Fully replace several tables of one layer: stage every one, then swap all in."""
+        staged = []
+        for name, df in tables.items():
+            version, path = self.stage(df, layer, name)
+            staged.append((layer, name, version, path))
+        self.swap_in_many(staged)
+
     # ---- reads ---------------------------------------------------------
     def current_path(self, layer: str, name: str) -> str | None:
-        """The folder of the table's current version from the manifest, or None."""
+        """The folder of the table's current version, or None.
+
+        Versions swapped in through this object are known without a lookup;
+        others are resolved from the manifest.
+        """
+        if (layer, name) in self._swapped:
+            return self._swapped[(layer, name)]
         try:
             manifest = self.spark.read.parquet(f"{self.root}/{MANIFEST}")
         except Exception:
@@ -96,6 +123,18 @@ class Lake:
         )
         return latest[0]["path"] if latest else None
 
+    def row_counts(self, layer: str, names) -> DataFrame:
+        """(table_name, row_count) of the current versions, counted in one job."""
+        parts = [self.read_table(layer, n).select(F.lit(n).alias("table_name")) for n in names]
+        stacked = parts[0]
+        for p in parts[1:]:
+            stacked = stacked.unionByName(p)
+        counted = stacked.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+        names_df = self.spark.createDataFrame([(n,) for n in names], "table_name string")
+        return names_df.join(counted, "table_name", "left").select(
+            "table_name", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
+        )
+
     def read_by_name(self, layer: str, name: str) -> DataFrame:
         """The table registered as ``<layer>.<name>`` in the session catalog."""
         return self.spark.table(f"`{layer}`.`{name}`")
