@@ -40,30 +40,24 @@ def body_id(text: Column, key: str = "id") -> Column:
     return F.coalesce(typed, digits)
 
 
-def _string_shadow(dtype: T.DataType) -> T.DataType:
-    """The same nesting as ``dtype`` one level down, with every child read as text."""
+def _string_leaves(dtype: T.DataType) -> T.DataType:
+    """``dtype`` with every leaf read as text: the loosest parse of the same nesting."""
     if isinstance(dtype, T.StructType):
-        return T.StructType([T.StructField(f.name, T.StringType()) for f in dtype.fields])
+        return T.StructType([T.StructField(f.name, _string_leaves(f.dataType)) for f in dtype.fields])
     if isinstance(dtype, T.ArrayType):
-        return T.ArrayType(T.StringType())
+        return T.ArrayType(_string_leaves(dtype.elementType))
     return T.StringType()
 
 
-def _drift(raw: Column, typed: Column, dtype: T.DataType) -> Column:
-    """True when some value present in ``raw`` (JSON text) was lost in ``typed``.
-
-    ``raw`` is the value's own JSON text as Spark renders it when read as a
-    string, so a non-NULL ``raw`` means the key held a non-null value.
-    """
-    lost = raw.isNotNull() & typed.isNull()
+def _lost(loose: Column, typed: Column, dtype: T.DataType) -> Column:
+    """True when a value present in ``loose`` (string leaves) is NULL in ``typed``."""
+    lost = loose.isNotNull() & typed.isNull()
     if isinstance(dtype, T.StructType):
-        parts = F.from_json(raw, _string_shadow(dtype))
-        inner = [_drift(parts[f.name], typed[f.name], f.dataType) for f in dtype.fields]
-        return lost | (typed.isNotNull() & _any(inner))
+        inner = _any([_lost(loose[f.name], typed[f.name], f.dataType) for f in dtype.fields])
+        return lost | (typed.isNotNull() & inner)
     if isinstance(dtype, T.ArrayType):
-        items = F.from_json(raw, _string_shadow(dtype))
-        pairs = F.arrays_zip(items.alias("r"), typed.alias("t"))
-        inner = F.exists(pairs, lambda p: _drift(p["r"], p["t"], dtype.elementType))
+        pairs = F.arrays_zip(loose.alias("l"), typed.alias("t"))
+        inner = F.exists(pairs, lambda p: _lost(p["l"], p["t"], dtype.elementType))
         return lost | (typed.isNotNull() & F.coalesce(inner, F.lit(False)))
     return lost
 
@@ -79,10 +73,19 @@ def schema_drift(text: Column, typed: Column, schema: T.StructType) -> Column:
     """True when ``text`` is not a JSON object, or when any key present with a
     non-null value, at any depth of ``schema``, parses to NULL in ``typed``.
 
-    ``typed`` must be ``from_json(text, schema)``. This is the strict-mode test
-    of a typed parse: a boolean given as a string, a quoted id, a list given
-    as an object, all count.
+    ``typed`` must be ``from_json(text, schema)``. Two more parses of the
+    whole document do the work: each top-level value as raw text (a list
+    given as a string shows here), and the same nesting with text leaves,
+    compared leaf by leaf and element by element with ``typed`` (a quoted
+    nested id shows there). A container nested below the top level that has
+    the wrong JSON type in its own right is read as NULL by both and is not
+    reported.
     """
-    shadow = F.from_json(text, _string_shadow(schema))
-    inner = _any([_drift(shadow[f.name], typed[f.name], f.dataType) for f in schema.fields])
-    return ~is_json_object(text) | inner
+    top = F.from_json(text, T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+    loose = F.from_json(text, _string_leaves(schema))
+    checks = []
+    for f in schema.fields:
+        checks.append(top[f.name].isNotNull() & typed[f.name].isNull())
+        if isinstance(f.dataType, (T.StructType, T.ArrayType)):
+            checks.append(_lost(loose[f.name], typed[f.name], f.dataType))
+    return ~is_json_object(text) | _any(checks)

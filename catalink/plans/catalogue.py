@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from catalink.functions.stage import collect_ladder, max_hops, rank_map
 from catalink.operators import graph, marts, normalize, quality
 from catalink.schema import ATTRIBUTE, FAMILIES, FIELD, LEVEL, TYPE
-from catalink.sources.landed import read_landed
+from catalink.sources.landed import read_landed, spread
 
 
 class Catalogue:
@@ -45,7 +45,7 @@ class Catalogue:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self._raw if self._raw is not None else self.landed("raw_entities")
+        return self._raw if self._raw is not None else spread(self.landed("raw_entities"))
 
     @cached_property
     def ladder(self) -> dict[str, int]:

@@ -12,7 +12,7 @@ from catalink.plans.catalogue import Catalogue
 from catalink.plans.ingest import upsert_batch
 from catalink.sinks import snapshots
 from catalink.sinks.lake import Lake, fresh_root
-from catalink.sources.landed import read_landed
+from catalink.sources.landed import read_fetches, read_landed
 
 #: Refresh times of the raw-table history after the initial load (UTC).
 REFRESH_TIMES = (
@@ -44,7 +44,7 @@ def build_raw_history(spark: SparkSession, root: str, path: str, times=REFRESH_T
     ones before it.
     """
     raw = read_landed(spark, root, "raw_entities")
-    accepted = ingest.accepted_fetches(ingest.validate_fetches(read_landed(spark, root, "detail_fetches")))
+    accepted = ingest.accepted_fetches(ingest.validate_fetches(read_fetches(spark, root)))
     snapshots.append_snapshot(raw, path, 0, raw.select(F.max("ingested_at")).scalar())
     for k, ts in enumerate(times, start=1):
         batch = upsert_batch(accepted.where(F.col("fetched_at") < F.lit(ts).cast("timestamp")))

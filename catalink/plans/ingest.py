@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from catalink.operators import ingest
 from catalink.sinks.lake import Lake, fresh_root
-from catalink.sources.landed import read_landed
+from catalink.sources.landed import read_fetches, read_landed
 
 #: Batch time stamped on the envelope when none is given.
 DEFAULT_BATCH_TS = _dt.datetime(2025, 4, 1)
@@ -26,16 +26,16 @@ def listing_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_required_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct fetch: which required keys its body lacks, and whether it is usable."""
-    return ingest.payload_required_keys(read_landed(spark, root, "detail_fetches"))
+    return ingest.payload_required_keys(read_fetches(spark, root))
 
 
 def fetch_rejections(spark: SparkSession, root: str) -> DataFrame:
     """Refused fetches with their first failing reason."""
-    return ingest.fetch_rejections(ingest.validate_fetches(read_landed(spark, root, "detail_fetches")))
+    return ingest.fetch_rejections(ingest.validate_fetches(read_fetches(spark, root)))
 
 
 def _accepted(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.accepted_fetches(ingest.validate_fetches(read_landed(spark, root, "detail_fetches")))
+    return ingest.accepted_fetches(ingest.validate_fetches(read_fetches(spark, root)))
 
 
 def bronze_envelope(spark: SparkSession, root: str, batch_ts: _dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
@@ -83,7 +83,7 @@ def run_ingest(spark: SparkSession, root: str, lake: Lake, fail_on_gate: bool =
     its gate. Returns the new raw table as written.
     """
     lake.ensure_layers()
-    validated = ingest.validate_fetches(read_landed(spark, root, "detail_fetches"))
+    validated = ingest.validate_fetches(read_fetches(spark, root))
     lake.write_table(ingest.fetch_rejections(validated), "bronze", "fetch_rejections")
     accepted = ingest.accepted_fetches(validated)
     batch_ts = accepted.select(F.max("fetched_at")).scalar()

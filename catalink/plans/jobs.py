@@ -14,6 +14,7 @@ from catalink.operators import graph, ingest, marts, quality
 from catalink.plans.catalogue import Catalogue, LakeCatalogue
 from catalink.schema import FAMILIES
 from catalink.sinks.lake import Lake, fresh_root
+from catalink.sources.landed import read_fetches
 
 SILVER_TABLES = (
     "dim_entity", "dim_level", "dim_type", "dim_attribute", "dim_field", "dim_skill",
@@ -123,4 +124,4 @@ def quality_report(cat: Catalogue, fetches: DataFrame) -> DataFrame:
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue's data-quality counts across landing, parsing and the edge graph."""
     cat = Catalogue(spark, root)
-    return quality_report(cat, cat.landed("detail_fetches"))
+    return quality_report(cat, read_fetches(spark, root))

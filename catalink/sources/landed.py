@@ -36,6 +36,25 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when its scan yields fewer splits.
+
+    JSON parsing is CPU-bound; a landed table stored as a few large files
+    would otherwise be parsed by a few tasks. When the scan already has at
+    least one split per core (the usual case for a large table) nothing
+    changes and no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """The landed detail fetches, spread for parsing their bodies."""
+    return spread(read_landed(spark, root, "detail_fetches"))
+
+
 def stage_rank_table(spark: SparkSession, ranks: dict[str, int] | None = None, root: str | None = None) -> DataFrame:
     """The stage ladder as (level_name, stage_rank).
 
