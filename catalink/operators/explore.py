@@ -212,28 +212,43 @@ def entity_detail_view(
     summary: DataFrame, neighbors: DataFrame, tree: DataFrame, overflow: DataFrame, entity_id: int
 ) -> DataFrame:
     """One entity's page: its summary row with its ordered neighbours, its capped
-    stage tree and the hidden count, nested as arrays. No row for an unknown id."""
+    stage tree and the hidden count, nested as arrays. No row for an unknown id.
+
+    Each part is grouped by its owner and joined on the id column, so the
+    joins stay equi-joins over at most one row per side.
+    """
     eid = F.lit(int(entity_id))
-    row = entity_by_id(summary, entity_id)
     nb = (
         neighbors_of(neighbors, entity_id)
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "direction", "related_id", "related_name", "related_image", "condition", "related_levels"))).alias("neighbors"))
         .withColumn("entity_id", eid)
+        .groupBy("entity_id")
+        .agg(
+            F.sort_array(
+                F.collect_list(
+                    F.struct("pos", "direction", "related_id", "related_name", "related_image", "condition", "related_levels")
+                )
+            ).alias("neighbors")
+        )
     )
     tr = (
         tree.where(F.col("owner_id") == eid)
-        .agg(F.sort_array(F.collect_list(F.struct("stage_pos", "slot", "stage", "stage_rank", "related_id", "related_name", "condition"))).alias("tree"))
-        .withColumn("entity_id", eid)
+        .groupBy(F.col("owner_id").alias("entity_id"))
+        .agg(
+            F.sort_array(
+                F.collect_list(F.struct("stage_pos", "slot", "stage", "stage_rank", "related_id", "related_name", "condition"))
+            ).alias("tree")
+        )
     )
     hidden = overflow.where(F.col("owner_id") == eid).select(F.col("owner_id").alias("entity_id"), "hidden_total")
     return (
-        row.join(nb, "entity_id", "left")
+        entity_by_id(summary, entity_id)
+        .join(nb, "entity_id", "left")
         .join(tr, "entity_id", "left")
         .join(hidden, "entity_id", "left")
         .select(
             *summary.columns,
-            "neighbors",
-            "tree",
+            F.coalesce("neighbors", F.array().cast(nb.schema["neighbors"].dataType)).alias("neighbors"),
+            F.coalesce("tree", F.array().cast(tr.schema["tree"].dataType)).alias("tree"),
             F.coalesce("hidden_total", F.lit(0)).cast("long").alias("hidden_total"),
         )
     )
