@@ -92,8 +92,16 @@ def _best_paths(dag: DataFrame, rounds: int, checkpoint_every: int) -> DataFrame
 
 
 def _checkpoint_ready(spark) -> bool:
-    """True when the session names a reliable checkpoint folder (spark.checkpoint.dir)."""
-    return bool(spark.conf.get("spark.checkpoint.dir", None))
+    """True when a reliable checkpoint folder is known: the context's, or the
+    session's ``spark.checkpoint.dir``, which is then handed to the context."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return True
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        sc.setCheckpointDir(folder)
+        return True
+    return False
 
 
 def materialize(df: DataFrame) -> DataFrame:

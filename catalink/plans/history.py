@@ -45,10 +45,14 @@ def build_raw_history(spark: SparkSession, root: str, path: str, times=REFRESH_T
     """
     raw = read_landed(spark, root, "raw_entities")
     accepted = ingest.accepted_fetches(ingest.validate_fetches(read_fetches(spark, root)))
-    snapshots.append_snapshot(raw, path, 0, raw.select(F.max("ingested_at")).scalar())
-    for k, ts in enumerate(times, start=1):
-        batch = upsert_batch(accepted.where(F.col("fetched_at") < F.lit(ts).cast("timestamp")))
-        snapshots.append_snapshot(ingest.bronze_upsert(raw, batch), path, k, ts)
+    accepted = accepted.select("key", "body", "fetched_at", "fetch_id").persist()
+    try:
+        snapshots.append_snapshot(raw, path, 0, raw.select(F.max("ingested_at")).scalar())
+        for k, ts in enumerate(times, start=1):
+            batch = upsert_batch(accepted.where(F.col("fetched_at") < F.lit(ts).cast("timestamp")))
+            snapshots.append_snapshot(ingest.bronze_upsert(raw, batch), path, k, ts)
+    finally:
+        accepted.unpersist()
     return snapshots.read_snapshots(spark, path)
 
 

@@ -122,6 +122,14 @@ def quality_report(cat: Catalogue, fetches: DataFrame) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The catalogue's data-quality counts across landing, parsing and the edge graph."""
-    cat = Catalogue(spark, root)
-    return quality_report(cat, read_fetches(spark, root))
+    """The catalogue's data-quality counts across landing, parsing and the edge graph.
+
+    The ten counts are computed in one job over payloads parsed once
+    (persisted for the job, released after), and returned as a ten-row frame.
+    """
+    cat = Catalogue(spark, root, persist_parsed=True)
+    try:
+        rows = [(r["check_name"], int(r["n"])) for r in quality_report(cat, read_fetches(spark, root)).collect()]
+    finally:
+        cat.parsed.unpersist()
+    return spark.createDataFrame(rows, "check_name string, n bigint")

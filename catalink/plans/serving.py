@@ -106,10 +106,8 @@ def run_export(spark: SparkSession, cat: Catalogue, lake: Lake, fail_on_unpublis
     previous copy; the others are still swapped in. With
     ``fail_on_unpublished`` the job raises after publishing the clean ones.
     """
-    rows = []
-    for name, (df, schema, contract) in serving_tables(cat).items():
-        n, ok = serving.publish(lake, serving.conform(df, schema), name, contract)
-        rows.append((name, n, ok))
+    tables = {name: (serving.conform(df, schema), contract) for name, (df, schema, contract) in serving_tables(cat).items()}
+    rows = serving.publish_many(lake, tables)
     if fail_on_unpublished and not all(ok for _, _, ok in rows):
         bad = [name for name, _, ok in rows if not ok]
         raise serving.ContractViolation(f"tables not published: {bad}")

@@ -61,24 +61,41 @@ def check(df: DataFrame, table_name: str, contract: Contract) -> DataFrame:
     return contract_check(df, table_name, contract.key, contract.not_null)
 
 
-def publish(lake: Lake, df: DataFrame, name: str, contract: Contract, layer: str = "serving") -> tuple[int, bool]:
-    """Stage ``df`` whole, check it, swap it in when clean.
+def stage_and_check(lake: Lake, df: DataFrame, name: str, contract: Contract, layer: str = "serving"):
+    """Stage ``df`` whole and check it: (version, path, row_count, violations).
 
-    Returns (row_count of the staged copy, published). The check and the
-    count read the staged files, not a recomputation of ``df``.
+    The count and the check read the staged files, not a recomputation of ``df``.
     """
     version, path = lake.stage(df, layer, name)
     staged = lake.spark.read.parquet(path)
-    verdict = check(staged, name, contract).agg(F.coalesce(F.sum("violations"), F.lit(0)).alias("v"))
-    counted = staged.agg(F.count(F.lit(1)).alias("n"))
-    n = counted.first()["n"]
-    violations = verdict.first()["v"]
+    n = staged.count()
+    violations = check(staged, name, contract).agg(F.coalesce(F.sum("violations"), F.lit(0)).alias("v")).first()["v"]
+    return version, path, n, violations
+
+
+def publish(lake: Lake, df: DataFrame, name: str, contract: Contract, layer: str = "serving") -> tuple[int, bool]:
+    """Stage ``df`` whole, check it, swap it in when clean: (row_count, published)."""
+    version, path, n, violations = stage_and_check(lake, df, name, contract, layer)
     if violations == 0:
         lake.swap_in(layer, name, version, path)
         return n, True
     return n, False
 
 
+def publish_many(lake: Lake, tables: dict, layer: str = "serving") -> list[tuple[str, int, bool]]:
+    """Stage and check every (df, contract) in ``tables``, then swap in the clean
+    ones together; a dirty table keeps its previous copy."""
+    results, clean = [], []
+    for name, (df, contract) in tables.items():
+        version, path, n, violations = stage_and_check(lake, df, name, contract, layer)
+        results.append((name, n, violations == 0))
+        if violations == 0:
+            clean.append((layer, name, version, path))
+    if clean:
+        lake.swap_in_many(clean)
+    return results
+
+
 def publish_or_raise(lake: Lake, df: DataFrame, name: str, contract: Contract, layer: str = "serving") -> DataFrame:
     """Publish one table and read it back; raise ``ContractViolation`` and keep the old copy when dirty."""
     _, ok = publish(lake, df, name, contract, layer)
