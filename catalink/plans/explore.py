@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalink.operators import explore
 from catalink.plans.catalogue import Catalogue
+from catalink.plans.sql_parts import DAG, FORWARD, NEIGHBORS, SUMMARY
 
 
 def filter_by_tags(spark: SparkSession, root: str, level: str | None = "Child", type: str | None = None, attribute: str | None = "Guard") -> DataFrame:
@@ -103,3 +104,51 @@ def entity_detail_view(spark: SparkSession, root: str, entity_id: int = 1) -> Da
     return explore.entity_detail_view(
         c.summary, c.neighbors, explore.stage_tree(forward), explore.stage_tree_overflow(forward), entity_id
     )
+
+
+# ---- DuckDB statements of the same results, used by the tests -------------
+
+_SUMMARY_COLS = "entity_id, name, flag, release_date, image_url, levels, types, attributes, fields, next_count"
+
+EDGE_NEIGHBORS_SQL = f"WITH {NEIGHBORS}\nSELECT * FROM nb"
+DISPLAY_STAGE_SQL = f"WITH {FORWARD}\nSELECT entity_id, stage, stage_rank FROM ds"
+FORWARD_NEIGHBORS_SQL = f"WITH {FORWARD}\nSELECT owner_id, related_id, related_name, condition, stage, stage_rank FROM fw"
+STAGE_TREE_SQL = f"""WITH {FORWARD},
+slots AS (
+    SELECT *, row_number() OVER (PARTITION BY owner_id, stage ORDER BY related_name, related_id, condition NULLS LAST) AS slot
+    FROM fw
+)
+SELECT owner_id, stage, stage_rank,
+       CAST(dense_rank() OVER (PARTITION BY owner_id ORDER BY stage_rank, stage) AS INTEGER) AS stage_pos,
+       CAST(slot AS INTEGER) AS slot, related_id, related_name, condition
+FROM slots WHERE slot <= 8"""
+STAGE_TREE_OVERFLOW_SQL = f"""WITH {FORWARD}
+SELECT owner_id, CAST(sum(greatest(n - 8, 0)) AS BIGINT) AS hidden_total
+FROM (SELECT owner_id, stage, count(*) AS n FROM fw GROUP BY owner_id, stage) GROUP BY owner_id"""
+DISPLAY_LABELS_SQL = f"""WITH {NEIGHBORS}
+SELECT s.entity_id,
+       CASE WHEN len(s.levels) > 0 THEN array_to_string(s.levels, ', ') ELSE '—' END AS levels_text,
+       CASE WHEN len(s.types) > 0 THEN array_to_string(s.types, ', ') ELSE '—' END AS types_text,
+       CASE WHEN len(s.attributes) > 0 THEN array_to_string(s.attributes, ', ') ELSE '—' END AS attributes_text,
+       (SELECT string_agg(n.related_name, ', ' ORDER BY n.related_name) FROM nb n
+        WHERE n.owner_id = s.entity_id AND n.direction = 'next') AS next_names
+FROM summary s"""
+FILTER_BY_TAGS_SQL = f"""WITH {SUMMARY}
+SELECT {_SUMMARY_COLS} FROM summary WHERE list_contains(levels, 'Child') AND list_contains(attributes, 'Guard')"""
+SEARCH_BY_NAME_SQL = f"""WITH {SUMMARY}
+SELECT {_SUMMARY_COLS} FROM summary WHERE lower(name) LIKE '%tal_%'"""
+FILTER_BY_FLAG_SQL = f"WITH {SUMMARY}\nSELECT {_SUMMARY_COLS} FROM summary WHERE flag"
+FILTERED_TOTAL_SQL = f"""WITH {SUMMARY}
+SELECT count(*) AS total FROM summary WHERE list_contains(levels, 'Adult') AND lower(name) LIKE '%ro%'"""
+PAGE_ENTITIES_SQL = f"""WITH {SUMMARY}
+SELECT CAST(40 + row_number() OVER (ORDER BY entity_id) AS BIGINT) AS pos, {_SUMMARY_COLS}
+FROM (SELECT * FROM summary ORDER BY entity_id LIMIT 20 OFFSET 40)"""
+ENTITY_BY_ID_SQL = f"WITH {SUMMARY}\nSELECT {_SUMMARY_COLS} FROM summary WHERE entity_id = 2"
+TOP_CHAINS_SQL = f"""WITH RECURSIVE {DAG},
+named AS (
+    SELECT r.name AS root_name, l.name AS leaf_name, CAST(len(b.path) AS BIGINT) AS depth, b.path
+    FROM best b JOIN p r ON r.id = b.start_id JOIN p l ON l.id = b.path[-1]
+    WHERE b.start_id NOT IN (SELECT dst_id FROM dag)
+)
+SELECT *, CAST(row_number() OVER (ORDER BY depth DESC, path) AS INTEGER) AS pos FROM named
+ORDER BY depth DESC, path LIMIT 10"""

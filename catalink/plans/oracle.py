@@ -8,7 +8,7 @@ module only gathers them by query name.
 
 from __future__ import annotations
 
-from catalink.plans import gold, ingest, silver
+from catalink.plans import explore, gold, ingest, silver
 
 
 def oracle_queries() -> dict[str, str]:
@@ -49,4 +49,17 @@ def oracle_queries() -> dict[str, str]:
         "bronze_envelope": ingest.BRONZE_ENVELOPE_SQL,
         "bronze_upsert": ingest.BRONZE_UPSERT_SQL,
         "ingest_failure_gate": ingest.INGEST_FAILURE_GATE_SQL,
+        "edge_neighbors": explore.EDGE_NEIGHBORS_SQL,
+        "display_stage": explore.DISPLAY_STAGE_SQL,
+        "forward_neighbors": explore.FORWARD_NEIGHBORS_SQL,
+        "stage_tree": explore.STAGE_TREE_SQL,
+        "stage_tree_overflow": explore.STAGE_TREE_OVERFLOW_SQL,
+        "display_labels": explore.DISPLAY_LABELS_SQL,
+        "filter_by_tags": explore.FILTER_BY_TAGS_SQL,
+        "search_by_name": explore.SEARCH_BY_NAME_SQL,
+        "filter_by_flag": explore.FILTER_BY_FLAG_SQL,
+        "filtered_total": explore.FILTERED_TOTAL_SQL,
+        "page_entities": explore.PAGE_ENTITIES_SQL,
+        "entity_by_id": explore.ENTITY_BY_ID_SQL,
+        "top_chains": explore.TOP_CHAINS_SQL,
     }

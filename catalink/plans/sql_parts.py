@@ -146,3 +146,46 @@ best AS (
     GROUP BY start_id
 )"""
 )
+
+
+#: Both directions of every edge with the related entity's card, as ``nb``.
+NEIGHBORS = (
+    SUMMARY
+    + """,
+nb AS (
+    SELECT e.src_id AS owner_id, 'next' AS direction, e.dst_id AS related_id, p.name AS related_name,
+           p.image_url AS related_image, e.condition, coalesce(lv_s.labels, []::VARCHAR[]) AS related_levels
+    FROM edges e JOIN p ON p.id = e.dst_id LEFT JOIN lv_s ON lv_s.entity_id = e.dst_id
+    UNION ALL
+    SELECT e.dst_id, 'prior', e.src_id, p.name, p.image_url, e.condition, coalesce(lv_s.labels, []::VARCHAR[])
+    FROM edges e JOIN p ON p.id = e.src_id LEFT JOIN lv_s ON lv_s.entity_id = e.src_id
+)"""
+)
+
+
+def display_stage_of(labels: str) -> tuple[str, str]:
+    """(stage, stage_rank) expressions for a label list: lowest listed rank, ties to the earliest."""
+    listed = (
+        f"(SELECT u.l FROM (SELECT unnest({labels}) AS l, generate_subscripts({labels}, 1) AS i) u "
+        "JOIN stage_ranks r ON r.level_name = u.l ORDER BY r.stage_rank, u.i LIMIT 1)"
+    )
+    rank = f"(SELECT min(r.stage_rank) FROM (SELECT unnest({labels}) AS l) u JOIN stage_ranks r ON r.level_name = u.l)"
+    return f"coalesce({listed}, {labels}[1], '?')", f"CAST(coalesce({rank}, 99) AS INTEGER)"
+
+
+_OWNER_STAGE, _OWNER_RANK = display_stage_of("s.levels")
+_REL_STAGE, _REL_RANK = display_stage_of("n.related_levels")
+
+#: Forward neighbours (``fw``) on top of NEIGHBORS.
+FORWARD = (
+    NEIGHBORS
+    + f""",
+ds AS (SELECT s.entity_id, {_OWNER_STAGE} AS stage, {_OWNER_RANK} AS stage_rank FROM summary s),
+fw AS (
+    SELECT * FROM (
+        SELECT n.owner_id, n.related_id, n.related_name, n.condition, {_REL_STAGE} AS stage, {_REL_RANK} AS stage_rank
+        FROM nb n WHERE n.direction = 'next') f
+    JOIN (SELECT entity_id AS o_id, stage_rank AS owner_rank FROM ds) o ON o.o_id = f.owner_id
+    WHERE f.stage_rank > o.owner_rank
+)"""
+)

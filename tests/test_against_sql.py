@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from catalink.plans import gold, ingest, silver
+from catalink.plans import explore, gold, ingest, silver
 from catalink.plans.oracle import oracle_queries
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_dir
@@ -22,6 +22,11 @@ PLANS = {
     **{n: getattr(ingest, n) for n in (
         "listing_flatten", "payload_required_keys", "fetch_rejections", "bronze_envelope",
         "bronze_upsert", "ingest_failure_gate")},
+    **{n: getattr(explore, n) for n in (
+        "display_stage", "forward_neighbors", "stage_tree", "stage_tree_overflow", "display_labels",
+        "filter_by_tags", "search_by_name", "filter_by_flag", "filtered_total", "page_entities",
+        "entity_by_id", "top_chains")},
+    "edge_neighbors": gold.edge_neighbors,
 }
 
 
