@@ -218,10 +218,10 @@ def entity_detail_view(
     joins stay equi-joins over at most one row per side.
     """
     eid = F.lit(int(entity_id))
+    order = [F.asc("direction"), F.asc("related_name"), F.asc("related_id"), F.asc_nulls_last("condition")]
     nb = (
-        neighbors_of(neighbors, entity_id)
-        .withColumn("entity_id", eid)
-        .groupBy("entity_id")
+        with_position(neighbors.where(F.col("owner_id") == eid), order)
+        .groupBy(F.col("owner_id").alias("entity_id"))
         .agg(
             F.sort_array(
                 F.collect_list(
