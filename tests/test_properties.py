@@ -78,3 +78,28 @@ def test_positions_form_a_permutation(spark, keys, parts):
     assert sorted(r.pos for r in rows) == list(range(1, len(keys) + 1))
     ordered = sorted(rows, key=lambda r: r.pos)
     assert [(r.k, r.i) for r in ordered] == sorted(((k, i) for i, k in enumerate(keys)), key=lambda t: (-t[0], t[1]))
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from catalink.plans import explore as plans_explore
+    from catalink.plans import gold
+    from tests.conftest import data_dir
+
+    def snapshot():
+        root = data_dir("odd")
+        return {
+            "summary": sorted(map(repr, gold.entity_summary(spark, root).collect())),
+            "stats": sorted(map(repr, gold.stats_by_type(spark, root).collect())),
+            "chains": sorted(map(repr, gold.chains_named(spark, root).collect())),
+            "tree": sorted(map(repr, plans_explore.stage_tree_overflow(spark, root).collect())),
+        }
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = snapshot()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = snapshot()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
