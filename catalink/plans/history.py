@@ -16,13 +16,13 @@ from catalink.sources.landed import read_fetches, read_landed
 
 #: Refresh times of the raw-table history after the initial load (UTC).
 REFRESH_TIMES = (
-    _dt.datetime(2025, 3, 5),
-    _dt.datetime(2025, 3, 12),
-    _dt.datetime(2025, 3, 19),
-    _dt.datetime(2025, 4, 1),
+    _dt.datetime(2025, 3, 5, tzinfo=_dt.timezone.utc),
+    _dt.datetime(2025, 3, 12, tzinfo=_dt.timezone.utc),
+    _dt.datetime(2025, 3, 19, tzinfo=_dt.timezone.utc),
+    _dt.datetime(2025, 4, 1, tzinfo=_dt.timezone.utc),
 )
 #: Time selected by default when reading the history as of a moment.
-DEFAULT_AS_OF = _dt.datetime(2025, 3, 15, 12, 0, 0)
+DEFAULT_AS_OF = _dt.datetime(2025, 3, 15, 12, 0, 0, tzinfo=_dt.timezone.utc)
 
 
 def layer_table_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from catalink.sinks.lake import Lake, fresh_root
 from catalink.sources.landed import read_fetches, read_landed
 
 #: Batch time stamped on the envelope when none is given.
-DEFAULT_BATCH_TS = _dt.datetime(2025, 4, 1)
+DEFAULT_BATCH_TS = _dt.datetime(2025, 4, 1, tzinfo=_dt.timezone.utc)
 
 
 class IngestFailed(RuntimeError):

@@ -76,7 +76,7 @@ class Lake:
         The manifest rows of one append become visible together, so readers
         resolving through the manifest see all of these tables switch at once.
         """
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        now = _dt.datetime.now(_dt.timezone.utc)
         for layer, name, _, path in staged:
             self.ensure_layers([layer])
             self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
