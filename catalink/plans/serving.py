@@ -115,5 +115,15 @@ def run_export(spark: SparkSession, cat: Catalogue, lake: Lake, fail_on_unpublis
 
 
 def serving_export(spark: SparkSession, root: str) -> DataFrame:
-    """The whole serving export into a fresh lake, as a per-table report."""
-    return run_export(spark, Catalogue(spark, root), Lake(spark, fresh_root(spark)))
+    """The whole serving export into a fresh lake, as a per-table report.
+
+    The six tables share one parse of the raw payloads, persisted for the
+    export and released when it ends.
+    """
+    cat = Catalogue(spark, root, persist_parsed=True)
+    try:
+        report = run_export(spark, cat, Lake(spark, fresh_root(spark)))
+        rows = [tuple(r) for r in report.collect()]
+    finally:
+        cat.parsed.unpersist()
+    return spark.createDataFrame(rows, report.schema)
