@@ -78,8 +78,10 @@ def contract_check(df: DataFrame, table_name: str, key: Sequence[str] = (), not_
     frames = []
     if key:
         counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-        null_key = F.greatest(*[F.col(k).isNull().cast("int") for k in key]) if len(key) > 1 else F.col(key[0]).isNull()
-        bad = counted.where((F.col("_n") > 1) | null_key.cast("boolean"))
+        null_key = F.lit(False)
+        for k in key:
+            null_key = null_key | F.col(k).isNull()
+        bad = counted.where((F.col("_n") > 1) | null_key)
         frames.append(
             bad.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations")).select(
                 F.lit(table_name).alias("table_name"),
