@@ -44,10 +44,12 @@ def spread(df: DataFrame) -> DataFrame:
     least one split per core (the usual case for a large table) nothing
     changes and no shuffle is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without the RDD API (Spark Connect) keep the scan's own splits
+    return df if splits >= cores else df.repartition(cores)
 
 
 def read_fetches(spark: SparkSession, root: str) -> DataFrame:
