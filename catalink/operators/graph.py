@@ -94,10 +94,13 @@ def _best_paths(dag: DataFrame, rounds: int, checkpoint_every: int) -> DataFrame
 def _checkpoint_ready(spark) -> bool:
     """True when a reliable checkpoint folder is known: the context's, or the
     session's ``spark.checkpoint.dir``, which is then handed to the context."""
-    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return bool(folder)  # sessions without a local context resolve the folder server-side
     if sc.getCheckpointDir():
         return True
-    folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         sc.setCheckpointDir(folder)
         return True
