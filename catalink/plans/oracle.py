@@ -62,4 +62,6 @@ def oracle_queries() -> dict[str, str]:
         "page_entities": explore.PAGE_ENTITIES_SQL,
         "entity_by_id": explore.ENTITY_BY_ID_SQL,
         "top_chains": explore.TOP_CHAINS_SQL,
+        "stat_listing": explore.STAT_LISTING_SQL,
+        "filtered_listing_page": explore.FILTERED_LISTING_PAGE_SQL,
     }

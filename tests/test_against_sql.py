@@ -25,7 +25,7 @@ PLANS = {
     **{n: getattr(explore, n) for n in (
         "display_stage", "forward_neighbors", "stage_tree", "stage_tree_overflow", "display_labels",
         "filter_by_tags", "search_by_name", "filter_by_flag", "filtered_total", "page_entities",
-        "entity_by_id", "top_chains")},
+        "entity_by_id", "top_chains", "stat_listing", "filtered_listing_page")},
     "edge_neighbors": gold.edge_neighbors,
 }
 
