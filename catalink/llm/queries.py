@@ -5,15 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catalink.llm.packing import packed
+from catalink.llm.quality import held_out_quality
 from catalink.llm.sharding import sharded
 from catalink.llm.token_store import stored_tokens
 from catalink.llm.tokens import read_tokenizer
+from catalink.llm.toxicity import held_out_toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def toxic_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity and name their toxic passages."""
+    return held_out_toxicity(documents(spark, folder), labels(spark, folder))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for text quality."""
+    return held_out_quality(documents(spark, folder), labels(spark, folder))
+
+
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Store all documents as token files and list what the files hold."""
     return stored_tokens(documents(spark, folder), read_tokenizer(None, "byte_bpe_50k.json"))

@@ -16,8 +16,8 @@ from collections.abc import Iterable
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces kept at most by a worker; the table starts anew beyond it.
-TABLE_SIZE = 1_000_000
+#: Pieces in a worker's table before it becomes the old one, which a new table draws on.
+TABLE_SIZE = 700_000
 
 
 def read_tokenizer(folder: str | None, name: str) -> str:
@@ -35,6 +35,7 @@ class PieceEncoder:
         self.keeps_space = json.loads(definition)["pre_tokenizer"]["type"] == "ByteLevel"
         self.ids = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.table: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
         if self.keeps_space:
@@ -47,8 +48,12 @@ class PieceEncoder:
         """The ids of each distinct piece, as bytes of the encoder's number type."""
         new = [x for x in pieces if x not in self.table]
         if len(self.table) + len(new) > TABLE_SIZE:
-            self.table = {}
+            self.table, self.old = {}, self.table
             new = pieces
+        known = [x for x in new if x in self.old]
+        if known:
+            self.table.update(zip(known, map(self.old.__getitem__, known)))
+            new = [x for x in new if x not in self.table]
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):

@@ -52,6 +52,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
+    stems: list[np.ndarray]
 
     @property
     def counts(self) -> np.ndarray:
@@ -74,11 +75,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array) -> Words:
+def split_words(column: pa.Array, prefixes: tuple[int, ...] = ()) -> Words:
+    """Words of a text column; `prefixes` also hashes so many first bytes of each word."""
     raw, offsets = text_bytes(column)
     if not len(raw):
         none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, _U64), none, none, np.zeros(len(offsets), np.int64))
+        nothing = np.zeros(0, _U64)
+        return Words(nothing, none, none, np.zeros(len(offsets), np.int64), [nothing] * len(prefixes))
     solid = ~_SPACE[raw]
     before = np.empty_like(solid)
     before[0] = False
@@ -91,7 +94,8 @@ def split_words(column: pa.Array) -> Words:
     after[:-1] = solid[1:]
     after[cuts[1:] - 1] = False
     ends = np.flatnonzero(solid & ~after) + 1
-    return Words(_hash_spans(raw, starts, ends), starts, ends, np.searchsorted(starts, offsets))
+    stems = [_hash_spans(raw, starts, np.minimum(ends, starts + n)) for n in prefixes]
+    return Words(_hash_spans(raw, starts, ends), starts, ends, np.searchsorted(starts, offsets), stems)
 
 
 def _hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
