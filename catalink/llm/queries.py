@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalink.llm.near_duplicates import near_duplicates
 from catalink.llm.packing import packed
 from catalink.llm.quality import held_out_quality
 from catalink.llm.sharding import sharded
@@ -43,3 +44,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     return packed(documents(spark, folder), read_tokenizer(None, "word_bpe_49k.json"))
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents by near-duplicate text."""
+    return near_duplicates(documents(spark, folder))
