@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalink.llm.decontamination import leaked_items
 from catalink.llm.near_duplicates import near_duplicates
 from catalink.llm.packing import packed
 from catalink.llm.quality import held_out_quality
@@ -49,3 +50,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents by near-duplicate text."""
     return near_duplicates(documents(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the benchmark items that documents hold."""
+    return leaked_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
