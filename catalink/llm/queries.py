@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalink.llm.decontamination import leaked_items
 from catalink.llm.near_duplicates import near_duplicates
+from catalink.llm.neighbours import nearest
 from catalink.llm.packing import packed
 from catalink.llm.quality import held_out_quality
 from catalink.llm.sharding import sharded
@@ -55,3 +56,8 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Name the benchmark items that documents hold."""
     return leaked_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one."""
+    return nearest(spark.read.parquet(f"{folder}/embeddings.parquet"))
