@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catalink.llm.decontamination import leaked_items
+from catalink.llm.language_model import held_out_likelihoods
 from catalink.llm.near_duplicates import near_duplicates
 from catalink.llm.neighbours import nearest
 from catalink.llm.packing import packed
@@ -61,3 +62,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth one."""
     return nearest(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of all documents under a hidden Markov language model."""
+    return held_out_likelihoods(documents(spark, folder))

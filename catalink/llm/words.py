@@ -75,13 +75,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array, prefixes: tuple[int, ...] = ()) -> Words:
-    """Words of a text column; `prefixes` also hashes so many first bytes of each word."""
+def split_words(column: pa.Array, prefixes: tuple[int, ...] = (), ending: int = 0) -> Words:
+    """Words of a text column; `stems` then holds hashes of so many first bytes of each word,
+    for each of `prefixes`, and of its last bytes, if `ending` says how many."""
     raw, offsets = text_bytes(column)
     if not len(raw):
         none = np.zeros(0, np.int64)
         nothing = np.zeros(0, _U64)
-        return Words(nothing, none, none, np.zeros(len(offsets), np.int64), [nothing] * len(prefixes))
+        return Words(nothing, none, none, np.zeros(len(offsets), np.int64), [nothing] * (len(prefixes) + bool(ending)))
     solid = ~_SPACE[raw]
     before = np.empty_like(solid)
     before[0] = False
@@ -95,6 +96,8 @@ def split_words(column: pa.Array, prefixes: tuple[int, ...] = ()) -> Words:
     after[cuts[1:] - 1] = False
     ends = np.flatnonzero(solid & ~after) + 1
     stems = [_hash_spans(raw, starts, np.minimum(ends, starts + n)) for n in prefixes]
+    if ending:
+        stems.append(_hash_spans(raw, np.maximum(starts, ends - ending), ends))
     return Words(_hash_spans(raw, starts, ends), starts, ends, np.searchsorted(starts, offsets), stems)
 
 
