@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalink.llm.decontamination import leaked_items
 from catalink.llm.language_model import held_out_likelihoods
+from catalink.llm.licences import licence_notices
 from catalink.llm.near_duplicates import near_duplicates
 from catalink.llm.neighbours import nearest
 from catalink.llm.packing import packed
@@ -67,3 +68,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of all documents under a hidden Markov language model."""
     return held_out_likelihoods(documents(spark, folder))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the licence notices in all documents."""
+    return licence_notices(documents(spark, folder))

@@ -95,13 +95,13 @@ def split_words(column: pa.Array, prefixes: tuple[int, ...] = (), ending: int =
     after[:-1] = solid[1:]
     after[cuts[1:] - 1] = False
     ends = np.flatnonzero(solid & ~after) + 1
-    stems = [_hash_spans(raw, starts, np.minimum(ends, starts + n)) for n in prefixes]
+    stems = [hash_spans(raw, starts, np.minimum(ends, starts + n)) for n in prefixes]
     if ending:
-        stems.append(_hash_spans(raw, np.maximum(starts, ends - ending), ends))
-    return Words(_hash_spans(raw, starts, ends), starts, ends, np.searchsorted(starts, offsets), stems)
+        stems.append(hash_spans(raw, np.maximum(starts, ends - ending), ends))
+    return Words(hash_spans(raw, starts, ends), starts, ends, np.searchsorted(starts, offsets), stems)
 
 
-def _hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes by differences of running sums, block by block."""
     out = np.empty(len(starts), dtype=_U64)
     i = 0
