@@ -14,8 +14,13 @@ from pyspark.sql import types as T
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as a JSON object, False otherwise (never NULL)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the whole of ``text`` is one JSON object, False otherwise (never NULL).
+
+    A parser stops after the first object, so text behind it goes unseen; as the only
+    element of an array, the object must end where the text does.
+    """
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(alone) == 1) & F.get(alone, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def missing_keys(text: Column, keys: Sequence[str]) -> Column:
@@ -25,7 +30,7 @@ def missing_keys(text: Column, keys: Sequence[str]) -> Column:
     text is NULL or not a JSON object (truncated text, arrays, HTML...).
     """
     wanted = F.array(*[F.lit(k) for k in sorted(keys, key=lambda k: k.encode())])
-    return F.array_except(wanted, F.json_object_keys(text))
+    return F.when(is_json_object(text), F.array_except(wanted, F.json_object_keys(text)))
 
 
 def body_id(text: Column, key: str = "id") -> Column:
@@ -36,7 +41,7 @@ def body_id(text: Column, key: str = "id") -> Column:
     """
     typed = F.from_json(text, T.StructType([T.StructField(key, T.LongType())]))[key]
     raw = F.from_json(text, T.StructType([T.StructField(key, T.StringType())]))[key]
-    digits = F.when(raw.rlike("^[0-9]+$"), raw.try_cast("long"))
+    digits = F.when(raw.rlike(r"^[0-9]+\z"), raw.try_cast("long"))
     return F.coalesce(typed, digits)
 
 

@@ -19,8 +19,6 @@ TREE_CAP = 8
 MAX_PAGE = 100
 MAX_TOP_CHAINS = 50
 MAX_SEARCH = 50
-#: Offsets up to this many rows page with a top-k sort; deeper pages use distributed positions.
-TOP_K_PAGE_LIMIT = 10_000
 
 
 def _check_int(name: str, value, lo: int, hi: int | None = None) -> int:
@@ -74,20 +72,13 @@ def filtered_total(filtered: DataFrame) -> DataFrame:
 def page_entities(filtered: DataFrame, limit: int = 20, offset: int = 0) -> DataFrame:
     """One page in id order with ``pos`` = offset + place on the page.
 
-    Shallow pages are a top-k sort, O(offset + limit) per task; deep pages
-    number the whole filtered set with distributed positions instead.
+    Every page comes from the same distributed numbering of the filtered set.
     """
     _check_int("limit", limit, 1, MAX_PAGE)
     _check_int("offset", offset, 0)
     cols = filtered.columns
-    if offset + limit <= TOP_K_PAGE_LIMIT:
-        top = filtered.orderBy("entity_id").offset(offset).limit(limit)
-        paged = top.withColumn("pos", (F.row_number().over(Window.orderBy("entity_id")) + F.lit(offset)).cast("long"))
-    else:
-        ranked = with_position(filtered, [F.asc("entity_id")])
-        paged = ranked.where((F.col("pos") > offset) & (F.col("pos") <= offset + limit)).withColumn(
-            "pos", F.col("pos").cast("long")
-        )
+    ranked = with_position(filtered, [F.asc("entity_id")])
+    paged = ranked.where((F.col("pos") > offset) & (F.col("pos") <= offset + limit)).orderBy("pos")
     return paged.select("pos", *cols)
 
 
@@ -110,7 +101,7 @@ def neighbors_of(neighbors: DataFrame, entity_id: int) -> DataFrame:
     order = [F.asc("direction"), F.asc("related_name"), F.asc("related_id"), F.asc_nulls_last("condition")]
     ranked = with_position(rows, order)
     return ranked.select(
-        "pos", "direction", "related_id", "related_name", "related_image", "condition", "related_levels"
+        F.col("pos").cast("int"), "direction", "related_id", "related_name", "related_image", "condition", "related_levels"
     )
 
 
@@ -221,6 +212,7 @@ def entity_detail_view(
     order = [F.asc("direction"), F.asc("related_name"), F.asc("related_id"), F.asc_nulls_last("condition")]
     nb = (
         with_position(neighbors.where(F.col("owner_id") == eid), order)
+        .withColumn("pos", F.col("pos").cast("int"))
         .groupBy(F.col("owner_id").alias("entity_id"))
         .agg(
             F.sort_array(

@@ -111,7 +111,7 @@ def tag_stats(bridge: DataFrame, dim: DataFrame, family: TagFamily) -> DataFrame
     pairs = bridge.select("entity_id", family.id_col).distinct()
     labels = dim.select(family.id_col, F.col(family.label_col).alias("label")).where(F.col("label").isNotNull())
     counts = pairs.join(labels, family.id_col).groupBy("label").agg(F.count_distinct("entity_id").alias("entity_count"))
-    return with_position(counts, [F.desc("entity_count"), F.asc("label")]).select("label", "entity_count", "pos")
+    return with_position(counts, [F.desc("entity_count"), F.asc("label")]).select("label", "entity_count", F.col("pos").cast("int"))
 
 
 def chains_named(chains: DataFrame, dim: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def chains_named(chains: DataFrame, dim: DataFrame) -> DataFrame:
         .join(names.withColumnRenamed("entity_id", "leaf_id").withColumnRenamed("name", "leaf_name"), "leaf_id")
         .select("root_name", "leaf_name", "depth", "path")
     )
-    return with_position(named, [F.desc("depth"), F.asc("path")])
+    return with_position(named, [F.desc("depth"), F.asc("path")]).withColumn("pos", F.col("pos").cast("int"))
 
 
 def top_level_combinations(summary: DataFrame, k: int = 5, col: str = "levels") -> DataFrame:
@@ -139,7 +139,7 @@ def flagged_by_type(dim: DataFrame, bridge: DataFrame, type_dim: DataFrame, fami
         type_dim.select(family.id_col, F.col(family.label_col).alias("label")), family.id_col
     )
     counts = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    return with_position(counts, [F.desc("n"), F.asc("label")]).select("label", "n", "pos")
+    return with_position(counts, [F.desc("n"), F.asc("label")]).select("label", "n", F.col("pos").cast("int"))
 
 
 def variant_label(df: DataFrame, yes: str = "X-Antibody", no: str = "Normal", flag_col: str = "flag") -> DataFrame:

@@ -79,14 +79,42 @@ class Lake:
         now = _dt.datetime.now(_dt.timezone.utc)
         for layer, name, _, path in staged:
             self.ensure_layers([layer])
-            self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-            self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+            self._register(layer, name, path)
         rows = [(layer, name, version, path, now) for layer, name, version, path in staged]
         entry = self.spark.createDataFrame(rows, "layer string, name string, version string, path string, published_at timestamp")
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{MANIFEST}")
         for layer, name, _, path in staged:
             self._swapped[(layer, name)] = path
 
+    def _refuse_foreign(self, layer: str, name: str) -> None:
+        """Raise unless a catalog entry is one over a version folder."""
+        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{name}`").collect()
+        known = {r["col_name"]: r["data_type"] for r in about}
+        if known.get("Type") != "EXTERNAL" or "/_v=" not in (known.get("Location") or ""):
+            raise ValueError(f"{layer}.{name} is not a table of this lake; it is left as it is")
+
+    def _drop_entry(self, layer: str, name: str) -> None:
+        """Forget a catalog entry over a version folder; its files stay."""
+        self._refuse_foreign(layer, name)
+        self.spark.sql(f"DROP TABLE `{layer}`.`{name}`")
+
+    def _register(self, layer: str, name: str, path: str) -> None:
+        """Name a version folder in the catalog. The entry before keeps its name until the new
+        one exists, and can be found as ``<name>__before`` if the switch breaks off."""
+        exists = self.spark.catalog.tableExists
+        if exists(f"{layer}.{name}"):
+            self._refuse_foreign(layer, name)
+        for spare in (f"{name}__next", f"{name}__before"):
+            if exists(f"{layer}.{spare}"):
+                self._drop_entry(layer, spare)
+        if not exists(f"{layer}.{name}"):
+            self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+            return
+        self.spark.catalog.createTable(f"{layer}.{name}__next", path=path, source="parquet")
+        self.spark.sql(f"ALTER TABLE `{layer}`.`{name}` RENAME TO `{layer}`.`{name}__before`")
+        self.spark.sql(f"ALTER TABLE `{layer}`.`{name}__next` RENAME TO `{layer}`.`{name}`")
+        self._drop_entry(layer, f"{name}__before")
+
     def write_table(self, df: DataFrame, layer: str, name: str, num_files: int | None = None) -> str:
         """Fully replace ``<layer>.<name>`` with ``df``; returns the new version."""
         version, path = self.stage(df, layer, name, num_files)

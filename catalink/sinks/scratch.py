@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name under `spark.checkpoint.dir`; the warehouse serves where that is unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/intermediate-{uuid.uuid4().hex}"
 
 
 def saved(df: DataFrame, codec: str = "snappy") -> DataFrame:
