@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from catalink.sinks.scratch import saved
 
-from catalink.llm.scratch import saved
 
 
 def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,6 +34,7 @@ def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the edges (two long columns); root is the least node of
     the component. Batches are merged where they lie; a node that several batches gave
     different roots ties these together in the next round, until none is left."""
+    edges = saved(edges)  # few edges are then read by few tasks, however many found them
     while True:
         roots = edges.mapInArrow(_merge, "node long, root long").groupBy("node").agg(F.collect_set("root").alias("roots"))
         found = saved(roots.select("node", F.array_min("roots").alias("root"), "roots"))

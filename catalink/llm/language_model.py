@@ -22,21 +22,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalink.llm.samples import remainder
-from catalink.llm.scratch import saved
 from catalink.llm.words import slices, split_words
+from catalink.sinks.scratch import saved
 
 STATES = 8
-ROUNDS = 8
+ROUNDS = 5
 #: Words with a symbol of their own, and symbols shared by the endings of all others.
 OWN = 2_000
 SHARED = 1_000
 ENDING = 3
 #: No more words than this can each make up more than its inverse of the training text.
-COMMON = 1 << 19
+COMMON = 1 << 20
 #: Training reads texts in runs of this many tokens.
 RUN = 128
-#: Tokens that a task works on at a time.
+#: Tokens that a task scores at a time, and trains on at a time: few enough for the
+#: processor's cache.
 BLOCK = 1 << 18
+TRAINING_BLOCK = 1 << 15
 
 _END = np.uint64(1)  # the end of a text, counted as a word
 _PAD = OWN + SHARED
@@ -158,19 +160,21 @@ def _runs(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def expected_counts(model: Model, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expected emissions by symbol and state, and moves by state and state (Baum-Welch)."""
-    emits = model.emits[runs]
-    ahead, scale = np.empty_like(emits), np.empty(runs.shape + (1,))
-    ahead[0] = model.start * emits[0]
+    # Single precision serves here: each place is scaled to 1, and sums are kept in double.
+    start, moves, by_symbol = (x.astype(np.float32) for x in (model.start, model.moves, model.emits))
+    emits = by_symbol[runs]
+    ahead, scale = np.empty_like(emits), np.empty(runs.shape + (1,), dtype=np.float32)
+    ahead[0] = start * emits[0]
     for t in range(len(runs)):
         if t:
-            ahead[t] = (ahead[t - 1] @ model.moves) * emits[t]
+            ahead[t] = (ahead[t - 1] @ moves) * emits[t]
         scale[t] = ahead[t].sum(1, keepdims=True)
         ahead[t] /= scale[t]
     back = np.ones_like(emits)
     coming = emits / scale
     for t in range(len(runs) - 2, -1, -1):
         coming[t + 1] *= back[t + 1]
-        back[t] = coming[t + 1] @ model.moves.T
+        back[t] = coming[t + 1] @ moves.T
     real = runs != _PAD
     held = ahead * back
     emitted = np.column_stack([np.bincount(runs[real], held[..., k][real], _PAD) for k in range(STATES)])
@@ -178,13 +182,13 @@ def expected_counts(model: Model, runs: np.ndarray) -> tuple[np.ndarray, np.ndar
     return emitted, moved
 
 
-def _blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First text, symbols and bounds of runs of texts of about BLOCK tokens."""
+def _blocks(column: pa.Array, size: int = BLOCK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First text, symbols and bounds of runs of texts of about `size` tokens."""
     bounds = column.offsets.to_numpy().astype(np.int64)
     symbols = column.values.to_numpy()
     i = 0
     while i < len(column):
-        j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + BLOCK, "right")) - 1)
+        j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + size, "right")) - 1)
         yield i, symbols[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i]
         i = j
 
@@ -199,7 +203,7 @@ def train(coded: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Mod
         def expect(batches: Iterable[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros((_PAD + STATES, STATES))
             for batch in batches:
-                for _, symbols, bounds in _blocks(batch.column("symbols")):
+                for _, symbols, bounds in _blocks(batch.column("symbols"), TRAINING_BLOCK):
                     emitted, moved = expected_counts(model, _runs(symbols, bounds))
                     total[:_PAD] += emitted
                     total[_PAD:] += moved

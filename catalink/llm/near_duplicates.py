@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from catalink.llm.components import components
 from catalink.llm.minhash import LANES, signatures
-from catalink.llm.scratch import saved
 from catalink.llm.words import mix, shingles, slices, split_words
+from catalink.sinks.scratch import saved
 
 SHINGLE = 5
 #: Least intersection for each 100 members of the union.
@@ -29,6 +29,9 @@ LEAST_OVERLAP = 75
 ROWS = 6
 #: A band's members are compared pair by pair if there are no more than this.
 CROWD = 12
+#: Members of a crowded band that all others are tried against first. They are chosen alike in
+#: every band, so that a group meets the same few in all its bands.
+CENTRES = 4
 #: Signature bits (one a lane) in which linked nodes may differ: at the threshold 30 of 240 do
 #: on average, with a standard deviation of 5.
 MOST_BITS_APART = 58
@@ -86,10 +89,10 @@ def _links(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, root) of all nodes that are linked with another one."""
     banded = nodes.select("node", F.explode("bands").alias("band"))
     crowds = banded.groupBy("band").agg(
-        F.count("*").alias("size"), *(F.min_by("node", F.xxhash64("node", "band", F.lit(i))).alias(f"c{i}") for i in range(3))
+        F.count("*").alias("size"), *(F.min_by("node", F.xxhash64("node", F.lit(i))).alias(f"c{i}") for i in range(CENTRES))
     )
     shared = saved(banded.join(crowds.where("size > 1"), "band"))
-    centres = shared.where(F.col("size") > CROWD).select("node", F.explode(F.array_distinct(F.array("c0", "c1", "c2"))).alias("centre"))
+    centres = shared.where(F.col("size") > CROWD).select("node", F.explode(F.array_distinct(F.array(*(f"c{i}" for i in range(CENTRES))))).alias("centre"))
     first = centres.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
     known = components(_confirmed(first.distinct(), sets))
 

@@ -126,7 +126,7 @@ def _measured(rows: DataFrame) -> np.ndarray:
                 yield pa.record_batch({"m": pa.array(list(style(part.column("text"))), pa.list_(pa.float64()))})
 
     found = rows.select("text").mapInArrow(measure, "m array<double>").toArrow().column("m").to_pylist()
-    return np.array(found).reshape(len(found), -1)
+    return np.array(found)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | None:

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalink.llm.numbering import range_bounds
-from catalink.llm.scratch import shared_folder
 from catalink.llm.tokens import encoder
 from catalink.llm.words import slices
+from catalink.sinks.scratch import shared_folder
 
 END = 0
 

@@ -106,8 +106,10 @@ class Model:
 
 def toxic_words(counts: np.ndarray, hashes: np.ndarray) -> Model:
     """Score words by counts in clean (column 0) and toxic (column 1) documents."""
+    if not counts.sum():
+        return Model(hashes[:0], np.zeros(0), float(np.log(1 - DENSITY)))
     size = counts.sum(0)
-    prior = PRIOR_WORDS * counts.sum(1, keepdims=True) / max(1, counts.sum())
+    prior = PRIOR_WORDS * counts.sum(1, keepdims=True) / counts.sum()
     odds = np.log((counts + prior) / (size + PRIOR_WORDS - counts - prior))
     lift = odds[:, 1] - odds[:, 0]
     z = lift / np.sqrt((1 / (counts + prior)).sum(1))
@@ -157,8 +159,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Mo
     # Only words seen in toxic texts can be toxic; the others matter by their sum.
     rest = words.where("`sum(toxic)` = 0").agg(F.sum("sum(clean)")).first()[0] or 0
     rows = words.where("`sum(toxic)` > 0").toPandas().to_numpy(np.int64).reshape(-1, 3)
-    counts = np.vstack([rows[:, 1:], [[rest, 0]]]).astype(float)
-    model = toxic_words(counts, np.append(rows[:, 0], 0).view(np.uint64))
+    counts, hashes = rows[:, 1:].astype(float), rows[:, 0].copy().view(np.uint64)
+    if rest:
+        counts, hashes = np.vstack([counts, [[rest, 0]]]), np.append(hashes, np.uint64(0))
+    model = toxic_words(counts, hashes)
     _calibrate(model, texts)
     return model
 
