@@ -33,7 +33,8 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the edges (two long columns); root is the least node of
     the component. Batches are merged where they lie; a node that several batches gave
-    different roots ties these together in the next round, until none is left."""
+    different roots ties these together in the next round, and each node moves on to the root
+    of its root, until no tie is left; the rounds grow with the logarithm of the longest path."""
     edges = saved(edges)  # few edges are then read by few tasks, however many found them
     while True:
         roots = edges.mapInArrow(_merge, "node long, root long").groupBy("node").agg(F.collect_set("root").alias("roots"))
@@ -41,4 +42,5 @@ def components(edges: DataFrame) -> DataFrame:
         if found.where(F.size("roots") > 1).isEmpty():
             return found.select("node", "root")
         ties = found.where(F.size("roots") > 1).select(F.explode("roots").alias("node"), "root")
-        edges = found.select("node", "root").union(ties)
+        above = found.select(F.col("node").alias("root"), F.col("root").alias("top"))
+        edges = found.select("node", "root").join(above, "root").select("node", "top").union(ties)
