@@ -84,7 +84,7 @@ def paragraphs(column: pa.Array) -> Paragraphs:
     ends = words.ends.copy()
     for _ in range(2):
         ends -= (ends - words.starts > 1) & _TRIM[raw[ends - 1]]
-    hashes = hash_spans(raw, words.starts, ends)
+    hashes = hash_spans(raw, words.starts, ends)[0]
     breaks = np.flatnonzero(raw == 10)
     line = np.searchsorted(breaks, words.starts) - np.searchsorted(breaks, offsets[:-1])[words.owners]
     new = np.ones(len(hashes), dtype=bool)

@@ -80,22 +80,37 @@ class Model:
     def word_scores(self, words: Words) -> np.ndarray:
         """The highest score of each word and its stems; 0 for words that are not toxic."""
         out = np.zeros(len(words.hashes))
+        # Most words are ruled out by a few bits of their hash, without a search.
+        possible = np.zeros(1 << 20, dtype=bool)
+        possible[self.words >> np.uint64(44)] = True
         for hashes in [words.hashes, *words.stems] if len(self.words) else []:
-            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            np.maximum(out, np.where(self.words[at] == hashes, self.scores[at], 0), out=out)
+            place = np.flatnonzero(possible[hashes >> np.uint64(44)])
+            found = hashes[place]
+            at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
+            out[place] = np.maximum(out[place], np.where(self.words[at] == found, self.scores[at], 0))
         return out
 
+    def best_segments(self, places: np.ndarray, scores: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """The score of the best segment that ends at each toxic word; `texts` names its text."""
+        after = np.cumsum(scores) + self.rest * (places - np.arange(len(places)))
+        # Each text lies below all earlier ones, so that no segment begins in another text.
+        after -= texts * (np.ptp(after) + 1.0) if len(after) else 0.0
+        return after - np.minimum.accumulate(after - scores)
+
     def evidence(self, words: Words) -> tuple[np.ndarray, list[list[Segment]]]:
         """For each text the summed evidence of its significant segments, and these."""
         total, out = np.zeros(len(words.bounds) - 1), [[] for _ in range(len(words.bounds) - 1)]
         scores = self.word_scores(words)
         hits = np.flatnonzero(scores)
         cuts = np.searchsorted(hits, words.bounds)
-        for i in np.flatnonzero(np.diff(cuts)):
+        chance = np.maximum(np.log(self.rate * words.counts + 1e-12), -8.0)
+        texts = np.repeat(np.arange(len(total)), np.diff(cuts))
+        best = self.best_segments(hits, scores[hits], texts)
+        # Only texts whose best segment is significant are searched for all of them.
+        for i in np.unique(texts[self.decay * best > chance[texts] - 1e-3]):
             own = hits[cuts[i] : cuts[i + 1]]
-            chance = np.log(self.rate * words.counts[i] + 1e-12)
             for s in segments(own - words.bounds[i], scores[own], self.rest):
-                if (bits := self.decay * s.score - max(chance, -8.0)) > 0:
+                if (bits := self.decay * s.score - chance[i]) > 0:
                     total[i] += bits
                     out[i].append(s)
         return total, out
@@ -122,20 +137,22 @@ def toxic_words(counts: np.ndarray, hashes: np.ndarray) -> Model:
 def _calibrate(model: Model, texts: DataFrame) -> None:
     """Fit the rate of chance segments on clean texts, then the probability by evidence."""
 
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 words = split_words(part.column("text"), STEMS)
-                chance = np.bincount(words.owners, model.word_scores(words) > 0, len(words.counts))
-                yield pa.record_batch(
-                    {"label": part.column("label").cast(pa.int32()), "n": words.counts, "hits": chance, "evidence": model.evidence(words)[0]}
-                )
+                yield pa.record_batch({"n": [len(words.hashes)], "hits": [np.count_nonzero(model.word_scores(words))]})
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                evidence = model.evidence(split_words(part.column("text"), STEMS))[0]
+                yield pa.record_batch({"label": part.column("label").cast(pa.int32()), "evidence": evidence})
 
-    schema = "label int, n long, hits double, evidence double"
-    clean = texts.where("label = 0").mapInArrow(measure, schema).agg(F.sum("hits"), F.sum("n")).first()
+    clean = texts.where("label = 0").mapInArrow(hits, "n long, hits long").agg(F.sum("hits"), F.sum("n")).first()
     if clean[1]:
         model.rate = (clean[0] + 0.5) / clean[1]
-    rows = texts.mapInArrow(measure, schema).select("label", "evidence").toPandas()
+    rows = texts.mapInArrow(measure, "label int, evidence double").toPandas()
     x, y = rows["evidence"].to_numpy().clip(max=MOST_EVIDENCE), (rows["label"] > 0).to_numpy(float)
     model.slope, model.bias = logistic_line(x, y)
 

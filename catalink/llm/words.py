@@ -7,7 +7,7 @@ works on flat number arrays instead of on one Python string per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,15 +95,17 @@ def split_words(column: pa.Array, prefixes: tuple[int, ...] = (), ending: int =
     after[:-1] = solid[1:]
     after[cuts[1:] - 1] = False
     ends = np.flatnonzero(solid & ~after) + 1
-    stems = [hash_spans(raw, starts, np.minimum(ends, starts + n)) for n in prefixes]
+    parts = [(starts, np.minimum(ends, starts + n)) for n in prefixes]
     if ending:
-        stems.append(hash_spans(raw, np.maximum(starts, ends - ending), ends))
-    return Words(hash_spans(raw, starts, ends), starts, ends, np.searchsorted(starts, offsets), stems)
+        parts.append((np.maximum(starts, ends - ending), ends))
+    hashes, *stems = hash_spans(raw, starts, ends, parts)
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), stems)
 
 
-def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hashes by differences of running sums, block by block."""
-    out = np.empty(len(starts), dtype=_U64)
+def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, parts: Sequence[tuple[np.ndarray, np.ndarray]] = ()) -> np.ndarray:
+    """Polynomial hashes by differences of running sums, block by block: one row for the spans
+    and one for each of `parts`, which give a part of every span by its start and end."""
+    out = np.empty((1 + len(parts), len(starts)), dtype=_U64)
     i = 0
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + BLOCK, "right")))
@@ -112,7 +114,9 @@ def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
         up, down = (_UP, _DOWN) if size <= BLOCK else (_powers(_BASE, size), _DOWN)
         sums = np.zeros(size + 1, dtype=_U64)
         np.cumsum(_CODES[raw[left : ends[j - 1]]] * up[:size], out=sums[1:])
-        out[i:j] = (sums[ends[i:j] - left] - sums[starts[i:j] - left]) * down[starts[i:j] - left]
+        for row, (a, b) in zip(out, [(starts, ends), *parts]):
+            first = a[i:j] - left
+            row[i:j] = (sums[b[i:j] - left] - sums[first]) * down[first]
         i = j
     return mix(out)
 
