@@ -28,18 +28,26 @@ SAMPLE = 20_000
 EDGES = (0.005, 0.01, 0.02, 0.04, 0.07, 0.12, 0.25, 0.5, 0.75, 0.88, 0.93, 0.96, 0.98, 0.99, 0.995)
 BINS = len(EDGES) + 1
 
-_CLASSES = np.zeros((5, 256), dtype=bool)
-_CLASSES[0, 65:91] = True
-_CLASSES[1, 97:123] = True
-_CLASSES[2, 48:58] = True
-_CLASSES[3, list(b"#$%&*+/<=>@[\\]^_`{|}~")] = True
-_CLASSES[4, list(b".,;:!?")] = True
-_EXCLAIM = np.zeros(256, dtype=bool)
-_EXCLAIM[33] = True
-
-
-def _per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[offsets])
+#: Kinds of bytes: upper case, lower case, digits, symbols, marks, exclamation marks, line
+#: breaks, all but white space, and parts of characters outside ASCII.
+_KINDS = np.zeros((256, 9))
+_KINDS[65:91, 0] = 1
+_KINDS[97:123, 1] = 1
+_KINDS[48:58, 2] = 1
+_KINDS[list(b"#$%&*+/<=>@[\\]^_`{|}~"), 3] = 1
+_KINDS[list(b".,;:!?"), 4] = 1
+_KINDS[33, 5] = 1
+_KINDS[10, 6] = 1
+_KINDS[:, 7] = 1
+_KINDS[[9, 10, 11, 12, 13, 32], 7] = 0
+_KINDS[128:, 8] = 1
+
+
+def _byte_kinds(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many bytes of each kind each text has: one row a kind."""
+    texts = len(offsets) - 1
+    cells = np.repeat(np.arange(texts) * 256, np.diff(offsets)) + raw
+    return (np.bincount(cells, minlength=texts * 256).reshape(texts, 256) @ _KINDS).T
 
 
 def style(column: pa.Array) -> np.ndarray:
@@ -47,7 +55,7 @@ def style(column: pa.Array) -> np.ndarray:
     raw, offsets = text_bytes(column)
     words = split_words(column)
     size = np.maximum(np.diff(offsets), 1)
-    upper, lower, digits, symbols, marks = (_per_row(c[raw], offsets) for c in _CLASSES)
+    upper, lower, digits, symbols, marks, exclaims, lines, solid, foreign = _byte_kinds(raw, offsets)
     count = np.maximum(words.counts, 1)
     same = np.zeros(len(words.hashes), dtype=bool)
     same[1:] = words.hashes[1:] == words.hashes[:-1]
@@ -59,16 +67,16 @@ def style(column: pa.Array) -> np.ndarray:
     return np.column_stack(
         [
             np.log1p(words.counts),
-            _per_row(~np.isin(raw, [9, 10, 11, 12, 13, 32]), offsets) / count,
+            solid / count,
             upper / np.maximum(upper + lower, 1),
             digits / size,
             symbols / size,
             marks / count,
-            _per_row(_EXCLAIM[raw], offsets) / count,
-            _per_row(same, words.bounds) / count,
+            exclaims / count,
+            np.bincount(owner[same], minlength=len(size)) / count,
             distinct / count**0.85,
-            _per_row(raw == 10, offsets) / count,
-            _per_row(raw > 127, offsets) / size,
+            lines / count,
+            foreign / size,
         ]
     )
 
