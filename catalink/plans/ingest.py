@@ -95,9 +95,9 @@ def run_ingest(spark: SparkSession, root: str, lake: Lake, fail_on_gate: bool =
     lake.write_table(ingest.ingest_failure_gate(refs, accepted, runs), "bronze", "ingest_gate")
     if fail_on_gate:
         verdicts = lake.read_table("bronze", "ingest_gate")
-        bad = blocking_failures(verdicts, runs).select("run_id").orderBy("run_id").limit(20).collect()
-        if bad:
-            raise IngestFailed(f"runs failed the ingestion gate: {[r['run_id'] for r in bad]}")
+        failed, first = blocking_failures(verdicts, runs).agg(F.count("*"), F.min("run_id")).first()
+        if failed:
+            raise IngestFailed(f"{failed} runs failed the ingestion gate, first run {first}; table ingest_gate lists them all")
     return lake.read_table("bronze", "raw_entities")
 
 

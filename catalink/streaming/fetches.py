@@ -10,8 +10,8 @@ landing order. Two streaming jobs read it:
   repeated. ``current_raw`` folds the change log into the raw table; the
   fold keeps the latest fetch per key, so late or repeated rows never
   override a newer payload regardless of batch order.
-* ``start_gate_stream`` keeps running per-run outcome counts in Spark's
-  state store, dropping repeated landings of a fetch within the watermark.
+* ``start_gate_stream`` writes the outcome of each landed fetch in the same way;
+  ``gate_table`` counts each fetch once per run, so no landing is too late.
 """
 
 from __future__ import annotations
@@ -67,45 +67,29 @@ def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/quarantine").drop("batch_id").dropDuplicates(["fetch_id"])
 
 
-def run_gate_counts(stream: DataFrame, late_tolerance: str = "1 day") -> DataFrame:
-    """Running (run_id, attempts, accepted) over the stream.
-
-    A fetch landing twice is dropped when its copy arrives within
-    ``late_tolerance`` of the newest landing seen; the stream must be fed in
-    landing order up to that tolerance. Watcher fetches (NULL run) are left out.
-    """
-    flagged = stream.where(F.col("run_id").isNotNull()).select(
-        "run_id",
-        "fetch_id",
-        "landed_at",
-        ingest.rejection_reason(F.col("http_status"), F.col("body")).isNull().alias("ok"),
-    )
-    once = flagged.withWatermark("landed_at", late_tolerance).dropDuplicatesWithinWatermark(["fetch_id"])
-    return once.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("attempts"), F.count_if("ok").alias("accepted")
-    )
+def fetch_outcomes(fetches: DataFrame) -> DataFrame:
+    """(run_id, fetch_id, ok) of each fetch; watcher fetches (NULL run) are left out."""
+    ok = ingest.rejection_reason(F.col("http_status"), F.col("body")).isNull()
+    return fetches.where(F.col("run_id").isNotNull()).select("run_id", "fetch_id", ok.alias("ok"))
 
 
-def start_gate_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, late_tolerance: str = "1 day", available_now: bool = True) -> StreamingQuery:
-    """Write each batch's updated run counts, stamped with the batch id, to ``out_dir``."""
+def start_gate_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Write the outcome of each batch's fetches to ``out_dir``."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, batch_id, out_dir)
 
-    counts = run_gate_counts(stream, late_tolerance)
-    writer = counts.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    writer = fetch_outcomes(stream).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def gate_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(run_id, attempts, accepted, failed, ratio): each run's latest counts."""
-    rows = spark.read.parquet(out_dir)
-    latest = rows.groupBy("run_id").agg(F.max_by(F.struct("attempts", "accepted"), "batch_id").alias("c"))
-    return latest.select(
-        "run_id",
-        F.col("c.attempts").cast("long").alias("attempts"),
-        F.col("c.accepted").cast("long").alias("accepted"),
-        (F.col("c.attempts") - F.col("c.accepted")).cast("long").alias("failed"),
-        F.when(F.col("c.attempts") > 0, (F.col("c.attempts") - F.col("c.accepted")) / F.col("c.attempts")).cast("double").alias("ratio"),
-    )
+    """(run_id, attempts, accepted, failed, ratio) over all outcomes written so far.
+
+    Each fetch counts once, however often, late or out of order it landed.
+    """
+    once = spark.read.parquet(out_dir).groupBy("run_id", "fetch_id").agg(F.bool_or("ok").alias("ok"))
+    runs = once.groupBy("run_id").agg(F.count(F.lit(1)).alias("attempts"), F.count_if("ok").alias("accepted"))
+    failed = F.col("attempts") - F.col("accepted")
+    return runs.select("run_id", "attempts", "accepted", failed.alias("failed"), (failed / F.col("attempts")).alias("ratio"))

@@ -108,7 +108,10 @@ def test_streams_match_batch_and_survive_a_restart(spark, scratch):
     assert sorted(again.collect()) == sorted(got.collect())
     assert [r.fetch_id for r in fetches.quarantine(spark, base + "/out").collect()] == [3]
 
+    # A copy that lands six days later, and after it a file from before the first landing.
+    _land(spark, landing, [_fetch(2, 1, 2, 2, good(2, "two"), landed=T0 + dt.timedelta(days=6))])
+    _land(spark, landing, [_fetch(6, 3, 7, 1, good(7, "seven"), landed=T0 - dt.timedelta(days=3))])
     q = fetches.start_gate_stream(fetches.landing_stream(spark, landing, 1), base + "/gate", base + "/gate-ckpt")
     q.awaitTermination()
     gate = {r.run_id: (r.attempts, r.accepted, r.failed) for r in fetches.gate_table(spark, base + "/gate").collect()}
-    assert gate == {1: (3, 2, 1), 2: (1, 1, 0)}
+    assert gate == {1: (3, 2, 1), 2: (1, 1, 0), 3: (1, 1, 0)}
