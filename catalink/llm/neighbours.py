@@ -24,10 +24,12 @@ SAMPLE = 50_000
 TREES = 12
 #: Sampled vectors in a leaf at most.
 LEAF = 128
-#: Vectors that a query is compared with at least, counted once for each tree. Of 50,000
-#: vectors scattered in 64 dimensions around few centres, this finds over nine in ten of the
-#: nearest; data with more structure needs far less.
+#: Vectors that a query is compared with at least, counted once for each tree: this many, and
+#: this share of the table. Trees do not grow with the table, but their leaves do, so only a
+#: share opens as many leaves at any size. Of vectors scattered in 64 dimensions around few
+#: centres, this finds over nine in ten of the nearest, and more the larger the table.
 IN_VIEW = 32_000
+SHARE_IN_VIEW = 0.64
 #: Filed vectors that one task compares at a time, on average.
 ROWS_PER_PART = 20_000
 
@@ -96,7 +98,8 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 10, in_view: int = IN
 
     Vectors that are null, zero, of another length than most, or that hold null or non-finite
     numbers take no part, nor do rows without vec_id; of rows with one vec_id, one counts. Fewer than k others are
-    all returned. Other columns are ignored.
+    all returned. Other columns are ignored. `in_view` raises the least number of vectors that
+    a query is compared with; in large tables SHARE_IN_VIEW asks for more.
     """
     spark = vectors.sparkSession
     v = F.col("embedding")
@@ -115,7 +118,9 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 10, in_view: int = IN
         rows = rows.withColumn("nth", nth).where(F.col("nth") <= k + 1)
     rows = saved(rows.select("vec_id", "embedding"))
 
-    share = min(1.0, SAMPLE / max(1, rows.count()))
+    n = rows.count()
+    in_view = max(in_view, int(SHARE_IN_VIEW * n))
+    share = min(1.0, SAMPLE / max(1, n))
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("embedding").toArrow()
     points = _matrix(sample.column(0).combine_chunks())
     forest = [Tree(points, np.random.default_rng(i)) for i in range(TREES)]

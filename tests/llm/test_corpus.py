@@ -151,6 +151,19 @@ def test_nearest_vectors_are_exact_on_small_tables(spark):
     assert len(found) == 30
 
 
+def test_nearest_vectors_are_found_in_tables_beyond_the_least_view(spark):
+    rng = np.random.default_rng(0)
+    table = (rng.normal(size=(8, 64))[rng.integers(0, 8, 16_000)] + rng.normal(size=(16_000, 64))).astype(np.float32)
+    rows = pa.table({"vec_id": np.arange(len(table)), "embedding": pa.array(list(table))})
+    found = neighbours.nearest(spark.createDataFrame(rows), every=400, in_view=500).toPandas().groupby("query_id")["vec_id"].agg(set)
+    hits = 0
+    for query, ids in found.items():
+        apart = ((table - table[query]) ** 2).sum(1)
+        apart[query] = np.inf
+        hits += len(ids & set(np.argsort(apart)[:10].tolist()))
+    assert len(found) == 40 and hits >= 0.9 * 400
+
+
 def test_segments_are_the_maximal_ones():
     found = toxicity.segments(np.array([2, 3, 10, 11, 30]), np.array([2.0, 2.0, 3.0, 1.0, 1.0]), -0.5)
     assert [(s.start, s.end, s.score) for s in found] == [(2, 12, 5.0), (30, 31, 1.0)]
