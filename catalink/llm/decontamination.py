@@ -1,6 +1,6 @@
 """Training documents that hold passages of benchmark items, also edited ones.
 
-Each item is known by its rarest word n-grams, rare in the corpus itself. Documents with some
+Each item is known by its rare word n-grams, rare in the corpus itself. Documents with some
 of them at matching distances are aligned with the item word by word (Smith-Waterman), which
 scores copies with changed, missing or added words. Items come to the documents, so that no
 text is shuffled.
@@ -18,12 +18,17 @@ from pyspark.sql import types as T
 
 from catalink.llm.words import Words, shingles, slices, split_words
 
-#: Words in a seed. Of this many neighbouring n-grams of an item, the rarest is a seed.
+#: Words in a seed. Of this many neighbouring n-grams of an item, the rarest is a seed, and so
+#: is any that no more than FEW documents hold, or one in COMMON.
 SEED = 3
 NEIGHBOURS = 3
+FEW = 100
+COMMON = 1_000
 #: Least seeds in a row of places before a document is aligned with an item.
 LEAST_SEEDS = 2
-#: Least alignment score for each word of the item: a match adds 1, an edit takes 1.
+#: Least alignment score: a match adds 1, an edit takes 1. Unrelated texts share phrases that
+#: score up to 7, however long the item; one too short to score more needs half its words.
+LEAST_MATCH = 8
 LEAST_SCORE = 0.5
 #: Items that tasks hold at a time; larger benchmarks are worked off in several rounds.
 ITEMS = 20_000
@@ -58,14 +63,14 @@ class Items:
         self.hashes = hashes
         self.distinct = np.unique(hashes)
 
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Keep as seeds the n-grams that are the rarest among their neighbours."""
+    def keep_rare(self, counts: np.ndarray, documents: int) -> None:
+        """Keep as seeds the n-grams that are rare, or the rarest among their neighbours."""
         count = counts[np.searchsorted(self.distinct, self.hashes)]
         group = self.items * (ITEM_WORDS + 1) + self.places // NEIGHBOURS
         order = np.lexsort((count, group))
         first = np.ones(len(order), dtype=bool)
         first[1:] = group[order][1:] != group[order][:-1]
-        seeds = order[first]
+        seeds = order[first | (count[order] <= max(FEW, documents // COMMON))]
         self.order = seeds[np.argsort(self.hashes[seeds], kind="stable")]
 
     def candidates(self, words: Words) -> np.ndarray:
@@ -114,19 +119,23 @@ class Items:
         best: dict[tuple[int, int], float] = {}
         for i in range(0, len(found), 2_000):
             part = found[i : i + 2_000]
-            for (text, item, _), score in zip(part.tolist(), self.align(words, part).tolist()):
+            scores = self.align(words, part)
+            enough = scores >= np.minimum(LEAST_SCORE, LEAST_MATCH / np.maximum(self.sizes[part[:, 1]], 1))
+            for (text, item, _), score in zip(part[enough].tolist(), scores[enough].tolist()):
                 key = (text, int(self.ids[item]))
-                if score >= LEAST_SCORE and score > best.get(key, 0):
+                if score > best.get(key, 0):
                     best[key] = score
         return [(*key, score) for key, score in best.items()]
 
 
-def _count_grams(docs: DataFrame, items: Items) -> np.ndarray:
-    """In how many documents each distinct n-gram of the items occurs."""
+def _count_grams(docs: DataFrame, items: Items) -> tuple[np.ndarray, int]:
+    """In how many documents each distinct n-gram of the items occurs, and how many there are."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(items.distinct), dtype=np.int64)
+        documents = 0
         for batch in batches:
+            documents += batch.num_rows
             for part in slices(batch):
                 hashes, owners, _ = _grams(split_words(part.column("text")))
                 at = np.minimum(np.searchsorted(items.distinct, hashes), max(0, len(total) - 1))
@@ -134,12 +143,12 @@ def _count_grams(docs: DataFrame, items: Items) -> np.ndarray:
                 pairs = np.unique(owners[hit] * len(total) + at[hit])
                 total += np.bincount(pairs % max(1, len(total)), minlength=len(total))
         seen = np.flatnonzero(total)
-        yield pa.record_batch({"gram": seen, "n": total[seen]})
+        yield pa.record_batch({"gram": np.append(seen, len(total)), "n": np.append(total[seen], documents)})
 
     rows = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(len(items.distinct), dtype=np.int64)
+    total = np.zeros(len(items.distinct) + 1, dtype=np.int64)
     total[rows["gram"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return total
+    return total[:-1], int(total[-1])
 
 
 def _item_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
@@ -151,7 +160,7 @@ def _item_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
         found = rows.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toPandas()
         if len(found):
             items = Items(pa.array(found["text"], pa.string()), found["item_id"].to_numpy())
-            items.keep_rare(_count_grams(docs, items))
+            items.keep_rare(*_count_grams(docs, items))
             yield items
 
 

@@ -136,6 +136,19 @@ def test_edited_benchmark_passages_are_found(spark, docs, none):
     assert decontamination.leaked_items(none, items).count() == 0
 
 
+def test_benchmark_items_are_found_in_part_and_with_many_edits(spark):
+    # Made-up copies of an item: three in ten words replaced, a quarter of it, and a shared phrase.
+    item = sentence(78, 40).split()
+    edited = [f"new{i}" if i % 10 in (0, 4, 7) else word for i, word in enumerate(item)]
+    around = sentence(79, 60)
+    copies = [(i, f"{around} {' '.join(copy)} {around}") for i, copy in enumerate([edited, item[12:22], item[12:18]])]
+    docs = spark.createDataFrame(copies, "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in decontamination.leaked_items(docs, items).collect()}
+    assert found == {0: pytest.approx(0.4, abs=0.06), 1: 0.25}
+    assert [r["doc_id"] for r in decontamination.without_leaks(docs, items).collect()] == [2]
+
+
 def test_nearest_vectors_are_exact_on_small_tables(spark):
     rng = np.random.default_rng(0)
     vectors = [(i, rng.normal(size=8).round(1).tolist()) for i in range(250)]
