@@ -31,7 +31,6 @@ class PieceEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.keeps_space = json.loads(definition)["pre_tokenizer"]["type"] == "ByteLevel"
         self.ids = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.table: dict[str, bytes] = {}

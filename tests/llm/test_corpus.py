@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from catalink.llm import decontamination, language_model, licences, near_duplicates, neighbours, packing, quality
 from catalink.llm import sharding, token_store, tokens, toxicity, words
@@ -55,9 +56,10 @@ def test_words_match_a_plain_split(texts):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_piecewise_ids_equal_whole_text_ids(name):
     odd = ["a  b", " \n x", "x., y!. ,z", "don't we'll", "ΟΔΟΣ İi", "a b　c\x1cd\x85e", "<|endoftext|> q", "", "  "]
-    encoder = tokens.encoder(tokens.read_tokenizer(None, name))
-    whole = encoder.tokenizer.encode_batch(odd, add_special_tokens=False)
-    assert [x.tolist() for x in encoder.encode(odd)] == [x.ids for x in whole]
+    odd += ["a <|endoftext|> b", "a  \n   <|endoftext|>  b<|endoftext|>c", "<|endoftext |>"]
+    definition = tokens.read_tokenizer(None, name)
+    whole = Tokenizer.from_str(definition).encode_batch(odd, add_special_tokens=False)
+    assert [x.tolist() for x in tokens.encoder(definition).encode(odd)] == [x.ids for x in whole]
 
 
 def test_packed_numbers_come_back():
@@ -68,7 +70,7 @@ def test_packed_numbers_come_back():
 
 def test_token_files_hold_all_ids_in_order(docs, none, texts):
     definition = tokens.read_tokenizer(None, "byte_bpe_50k.json")
-    whole = tokens.encoder(definition).tokenizer
+    whole = Tokenizer.from_str(definition)
     rows = sorted(token_store.stored_tokens(docs, definition).collect(), key=lambda r: r["start"])
     want, start = [], 0
     for doc_id, text in sorted(texts, key=lambda r: (r[0] is not None, r[0])):
