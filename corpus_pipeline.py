@@ -31,9 +31,16 @@ def civil_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group, that of the least doc_id.
+
+    Rows have a key of their own here, since a doc_id can be null or occur twice. It is written
+    down with them, so that it stays the same whenever they are read.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "zstd")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def unseen_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from catalink.llm import decontamination, language_model, licences, near_duplicates, neighbours, packing, quality
 from catalink.llm import sharding, token_store, tokens, toxicity, words
 
@@ -118,6 +119,16 @@ def test_near_duplicates_join_copies_and_edits(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # Made-up rows: a repeated row, copies without id, and an id that two texts share.
+    one, two, three = (sentence(i, 40) for i in (91, 92, 93))
+    rows = [(7, one), (2, one), (2, one), (None, one), (None, two), (None, two), (7, three), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(2, one), (None, two), (7, three), (8, None), (8, None)], key=str)
+
+
 def test_a_crowd_of_edits_is_one_group(spark):
     base = sentence(5, 200).split()
     rows = []
