@@ -26,7 +26,7 @@ from catalink.llm.words import slices, split_words
 from catalink.sinks.scratch import saved
 
 STATES = 8
-ROUNDS = 5
+ROUNDS = 8
 #: Words with a symbol of their own, and symbols shared by the endings of all others.
 OWN = 2_000
 SHARED = 1_000

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -223,6 +224,14 @@ def test_the_forward_recursion_sums_over_all_paths():
     assert np.allclose(found, np.log10([(model.start * emits[1]).sum(), state.sum()]))
 
 
+def test_training_takes_eight_rounds(docs):
+    vocabulary = language_model.Vocabulary.of(language_model.count_words(docs))
+    coded = language_model._coded(docs, vocabulary, F.lit(False)).cache()
+    found, want = language_model.train(coded, vocabulary), language_model.train(coded, vocabulary, 8)
+    assert np.allclose(found.moves, want.moves, rtol=0, atol=1e-9)
+    assert not np.allclose(language_model.train(coded, vocabulary, 5).moves, want.moves, rtol=0, atol=1e-9)
+
+
 def test_likelihoods_count_every_word(docs, none, texts):
     found = language_model.held_out_likelihoods(docs).collect()
     assert len(found) == len(texts)
