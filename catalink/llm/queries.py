@@ -10,6 +10,7 @@ from catalink.llm.licences import licence_notices
 from catalink.llm.near_duplicates import near_duplicates
 from catalink.llm.neighbours import nearest
 from catalink.llm.packing import packed
+from catalink.llm.piece_codec import piece_digests, read_model
 from catalink.llm.quality import held_out_quality
 from catalink.llm.sharding import sharded
 from catalink.llm.token_store import stored_tokens
@@ -73,3 +74,8 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Name the licence notices in all documents."""
     return licence_notices(documents(spark, folder))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents by a SentencePiece model and decode them again."""
+    return piece_digests(documents(spark, folder), read_model(None, "piece_bpe_32k.model"))
