@@ -12,15 +12,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from catalink.schema import PAYLOAD_SCHEMA
+
+#: Key of an object set behind a text to see whether the text ends where its own object does.
+_LAST = "behind the text"
+
 
 def is_json_object(text: Column) -> Column:
     """True when the whole of ``text`` is one JSON object, False otherwise (never NULL).
 
-    A parser stops after the first object, so text behind it goes unseen; as the only
-    element of an array, the object must end where the text does.
+    A parser stops after the first object, so text behind it goes unseen. As the first of two
+    elements of an array, the object must end where the text does, or the second is not reached.
     """
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(alone) == 1) & F.get(alone, F.lit(0)).isNotNull(), F.lit(False))
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_LAST}":0}}]')), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    whole = (F.size(both) == 2) & F.get(both, F.lit(0)).isNotNull() & F.map_contains_key(F.get(both, F.lit(1)), _LAST)
+    return F.coalesce(whole, F.lit(False))
+
+
+def payload(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
+    """A JSON object read by its declared schema; a mistyped value is NULL for that field only."""
+    return F.from_json(text, schema)
 
 
 def missing_keys(text: Column, keys: Sequence[str]) -> Column:

@@ -72,14 +72,14 @@ def filtered_total(filtered: DataFrame) -> DataFrame:
 def page_entities(filtered: DataFrame, limit: int = 20, offset: int = 0) -> DataFrame:
     """One page in id order with ``pos`` = offset + place on the page.
 
-    Every page comes from the same distributed numbering of the filtered set.
+    Only the rows up to the end of the page are sorted, and only the page is numbered.
     """
     _check_int("limit", limit, 1, MAX_PAGE)
     _check_int("offset", offset, 0)
     cols = filtered.columns
-    ranked = with_position(filtered, [F.asc("entity_id")])
-    paged = ranked.where((F.col("pos") > offset) & (F.col("pos") <= offset + limit)).orderBy("pos")
-    return paged.select("pos", *cols)
+    page = filtered.orderBy("entity_id").offset(offset).limit(limit)
+    place = F.row_number().over(Window.orderBy("entity_id"))
+    return page.select((place + offset).cast("long").alias("pos"), *cols)
 
 
 def filtered_listing_page(summary: DataFrame, limit: int = 20, offset: int = 0, **filters) -> DataFrame:
@@ -105,6 +105,11 @@ def neighbors_of(neighbors: DataFrame, entity_id: int) -> DataFrame:
     )
 
 
+def ranked_labels(counts: DataFrame) -> DataFrame:
+    """(label, entity_count) with ``pos``, largest first, ties by label."""
+    return with_position(counts, [F.desc("entity_count"), F.asc("label")]).select("label", "entity_count", "pos")
+
+
 def stat_listing(stats: dict[str, DataFrame], family: str) -> DataFrame:
     """The statistics of one family ('level', 'type' or 'attribute') as (label, entity_count, pos)."""
     if family not in stats:

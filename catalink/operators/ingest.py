@@ -141,6 +141,12 @@ def latest_per_key(accepted: DataFrame) -> DataFrame:
     )
 
 
+def upsert_batch(accepted: DataFrame) -> DataFrame:
+    """Accepted fetches reduced to the raw table's shape: the latest per key,
+    stamped with its own fetched_at."""
+    return latest_per_key(accepted).select("entity_id", "raw_json", F.col("fetched_at").alias("ingested_at"))
+
+
 def bronze_upsert(target: DataFrame, batch: DataFrame, key: str = "entity_id") -> DataFrame:
     """Replace matched keys, insert new ones, never delete.
 

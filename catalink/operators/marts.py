@@ -8,10 +8,13 @@ x fields x edges out per entity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalink.functions.positions import with_position
+from catalink.operators.normalize import dim_entity
 from catalink.schema import TagFamily
 
 def empty_labels():
@@ -60,6 +63,30 @@ def entity_summary(dim: DataFrame, sets: dict[str, DataFrame], counts: DataFrame
     )
 
 
+def summary_of_payloads(parsed: DataFrame, families: Mapping[str, TagFamily]) -> DataFrame:
+    """The entity summary straight from parsed payloads, one for each entity.
+
+    All families' tags are unrolled together, so the payloads are read three times: for the
+    entities, for their tags and for the labels that tag ids have anywhere in the catalogue.
+    """
+
+    def unrolled(out: str, f: TagFamily) -> Column:
+        tag = lambda e: F.struct(F.lit(out).alias("family"), e["id"].alias("id"), e[f.fields[1][0]].alias("label"))
+        return F.coalesce(F.transform(f.array_col, tag), F.array().cast("array<struct<family:string,id:bigint,label:string>>"))
+
+    tags = parsed.select(F.col("id").alias("entity_id"), F.inline(F.concat(*(unrolled(out, f) for out, f in families.items()))))
+    labels = tags.where("id is not null and label is not null").select("family", "id", "label").distinct()
+    held = tags.select("entity_id", "family", "id").distinct().join(labels, ["family", "id"])
+    sets = held.groupBy("entity_id").agg(
+        *(F.sort_array(F.collect_set(F.when(F.col("family") == out, F.col("label")))).alias(out) for out in families)
+    )
+    following = F.array_distinct(F.filter(F.col("nextEvolutions.id"), lambda i: i.isNotNull()))
+    entities = dim_entity(parsed.withColumn("next_count", F.coalesce(F.size(following), F.lit(0)).cast("long")), "next_count")
+    return entities.join(sets, "entity_id", "left").select(
+        *(c for c in entities.columns if c != "next_count"), *(F.coalesce(c, empty_labels()).alias(c) for c in families), "next_count"
+    )
+
+
 def edge_neighbors(edges: DataFrame, dim: DataFrame, level_sets: DataFrame) -> DataFrame:
     """Each edge from both ends: 'next' rows owned by the source, 'prior' rows
     owned by the target, with the other end's name, image and levels.

@@ -6,10 +6,11 @@ from it should persist it once, so the JSON is parsed a single time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from catalink.functions.json import payload
 from catalink.schema import PAYLOAD_SCHEMA, TagFamily
 
 
@@ -21,21 +22,23 @@ def parse_payload(raw: DataFrame, schema: T.StructType = PAYLOAD_SCHEMA, json_co
     every column. The bare ``from_json`` is kept so Catalyst can prune the
     parse down to the fields a downstream query actually reads.
     """
-    return raw.select(F.from_json(F.col(json_col), schema).alias("rec")).select("rec.*")
+    return raw.select(payload(F.col(json_col), schema).alias("rec")).select("rec.*")
 
 
-def dim_entity(parsed: DataFrame) -> DataFrame:
-    """Entity dimension: scalars kept exactly, plus the first image's URL.
+def dim_entity(parsed: DataFrame, *others: str, entity_id: Column | None = None) -> DataFrame:
+    """Entity dimension: scalars kept exactly, plus the first image's URL, and any `others`.
+    The payload's own id names the entity unless `entity_id` does.
 
     ``get`` rather than a subscript, so an empty or absent image list gives
     NULL instead of an index error under ANSI mode.
     """
     return parsed.select(
-        F.col("id").alias("entity_id"),
+        (F.col("id") if entity_id is None else entity_id).alias("entity_id"),
         "name",
         F.col("xAntibody").alias("flag"),
         F.col("releaseDate").alias("release_date"),
         F.get(F.col("images"), 0)["href"].alias("image_url"),
+        *others,
     )
 
 

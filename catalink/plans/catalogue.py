@@ -18,11 +18,15 @@ from catalink.schema import ATTRIBUTE, FAMILIES, FIELD, LEVEL, TYPE
 from catalink.sources.landed import read_landed, spread
 
 
+#: Label sets of the entity summary and the tag families they come from.
+SUMMARY_SETS = {"levels": LEVEL, "types": TYPE, "attributes": ATTRIBUTE, "fields": FIELD}
+
+
 class Catalogue:
     """Normalised tables and marts over the landed tables in ``root``.
 
     ``raw`` overrides the raw keyed table (for example with a freshly upserted
-    one); ``ladder`` overrides the stage ladder read from ``stage_ranks``.
+    one), ``parsed`` its payloads once parsed; ``ladder`` overrides the stage ladder read from ``stage_ranks``.
     """
 
     def __init__(
@@ -32,12 +36,14 @@ class Catalogue:
         raw: DataFrame | None = None,
         ladder: dict[str, int] | None = None,
         persist_parsed: bool = False,
+        parsed: DataFrame | None = None,
     ):
         self.spark = spark
         self.root = root
         self._raw = raw
         self._ladder = ladder
         self._persist = persist_parsed
+        self._parsed = parsed
 
     # ---- landed inputs -------------------------------------------------
     def landed(self, name: str) -> DataFrame:
@@ -62,6 +68,8 @@ class Catalogue:
     # ---- silver --------------------------------------------------------
     @cached_property
     def parsed(self) -> DataFrame:
+        if self._parsed is not None:
+            return self._parsed
         df = normalize.parse_payload(self.raw)
         return df.persist() if self._persist else df
 
@@ -98,13 +106,7 @@ class Catalogue:
 
     @cached_property
     def summary(self) -> DataFrame:
-        sets = {
-            "levels": self.tag_sets(LEVEL.name),
-            "types": self.tag_sets(TYPE.name),
-            "attributes": self.tag_sets(ATTRIBUTE.name),
-            "fields": self.tag_sets(FIELD.name),
-        }
-        return marts.entity_summary(self.dim_entity, sets, marts.next_counts(self.fact_edge))
+        return marts.summary_of_payloads(self.parsed, SUMMARY_SETS)
 
     @cached_property
     def neighbors(self) -> DataFrame:
@@ -153,6 +155,11 @@ class LakeCatalogue(Catalogue):
     def dim_entity(self) -> DataFrame:
         return self.lake.read_table("silver", "dim_entity")
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        sets = {out: self.tag_sets(f.name) for out, f in SUMMARY_SETS.items()}
+        return marts.entity_summary(self.dim_entity, sets, marts.next_counts(self.fact_edge))
+
     def dim(self, family: str) -> DataFrame:
         return self.lake.read_table("silver", f"dim_{family}")
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from catalink.operators import ingest
 from catalink.plans.catalogue import Catalogue
-from catalink.plans.ingest import upsert_batch
 from catalink.sinks import snapshots
 from catalink.sinks.lake import Lake, fresh_root
 from catalink.sources.landed import read_fetches, read_landed
@@ -49,7 +48,7 @@ def build_raw_history(spark: SparkSession, root: str, path: str, times=REFRESH_T
     try:
         snapshots.append_snapshot(raw, path, 0, raw.select(F.max("ingested_at")).scalar())
         for k, ts in enumerate(times, start=1):
-            batch = upsert_batch(accepted.where(F.col("fetched_at") < F.lit(ts).cast("timestamp")))
+            batch = ingest.upsert_batch(accepted.where(F.col("fetched_at") < F.lit(ts).cast("timestamp")))
             snapshots.append_snapshot(ingest.bronze_upsert(raw, batch), path, k, ts)
     finally:
         accepted.unpersist()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from catalink.operators import ingest
 from catalink.sinks.lake import Lake, fresh_root
+from catalink.sinks.scratch import saved
 from catalink.sources.landed import read_fetches, read_landed
 
 #: Batch time stamped on the envelope when none is given.
@@ -34,32 +35,43 @@ def fetch_rejections(spark: SparkSession, root: str) -> DataFrame:
     return ingest.fetch_rejections(ingest.validate_fetches(read_fetches(spark, root)))
 
 
-def _accepted(spark: SparkSession, root: str) -> DataFrame:
+def accepted_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted fetches keyed by the id inside their body."""
     return ingest.accepted_fetches(ingest.validate_fetches(read_fetches(spark, root)))
 
 
 def bronze_envelope(spark: SparkSession, root: str, batch_ts: _dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
     """Accepted payloads wrapped with their inner id and one batch time."""
-    return ingest.bronze_envelope(_accepted(spark, root), batch_ts)
+    return ingest.bronze_envelope(accepted_fetches(spark, root), batch_ts)
 
 
-def upsert_batch(accepted: DataFrame) -> DataFrame:
-    """Accepted fetches reduced to the raw table's shape: the latest per key,
-    stamped with its own fetched_at."""
-    latest = ingest.latest_per_key(accepted)
-    return latest.select("entity_id", "raw_json", F.col("fetched_at").alias("ingested_at"))
+def merge_into_raw(lake: Lake, accepted: DataFrame) -> tuple[int, int, int, int]:
+    """Merge accepted fetches into the lake's current raw table.
+
+    Rows of keys without a new payload stay, whether or not their landing files still exist.
+    Returns the numbers of inserted and replaced keys, of replaced keys whose payload text
+    changed, and of rows after the merge. Merging the same fetches again changes no payload.
+    """
+    current = lake.read_table("bronze", "raw_entities")
+    batch = saved(ingest.upsert_batch(accepted))
+    held = batch.join(current.select("entity_id", F.col("raw_json").alias("old")), "entity_id", "left")
+    known = F.col("old").isNotNull()
+    counts = held.agg(F.count_if(~known), F.count_if(known), F.count_if(known & (F.col("old") != F.col("raw_json")))).first()
+    if counts[0] + counts[1]:
+        lake.write_table(ingest.bronze_upsert(current, batch), "bronze", "raw_entities")
+    return (*counts, lake.read_table("bronze", "raw_entities").count())
 
 
 def bronze_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The raw table after merging every accepted fetch (latest per key wins)."""
     target = read_landed(spark, root, "raw_entities")
-    return ingest.bronze_upsert(target, upsert_batch(_accepted(spark, root)))
+    return ingest.bronze_upsert(target, ingest.upsert_batch(accepted_fetches(spark, root)))
 
 
 def ingest_failure_gate(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl run: listed references, failures, ratio and verdict."""
     refs = ingest.listing_flatten(read_landed(spark, root, "listing_pages"))
-    return ingest.ingest_failure_gate(refs, _accepted(spark, root), read_landed(spark, root, "ingest_runs"))
+    return ingest.ingest_failure_gate(refs, accepted_fetches(spark, root), read_landed(spark, root, "ingest_runs"))
 
 
 def blocking_failures(verdicts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -76,8 +88,8 @@ def blocking_failures(verdicts: DataFrame, runs: DataFrame) -> DataFrame:
 def run_ingest(spark: SparkSession, root: str, lake: Lake, fail_on_gate: bool = True) -> DataFrame:
     """The whole ingestion of the landed files in ``root`` into ``lake``.
 
-    Writes the quarantine, the gate verdicts and the new raw table (the
-    existing raw table upserted with the latest accepted payload per key,
+    Writes the quarantine, the gate verdicts and the new raw table (the lake's
+    raw table, or the landed one if the lake has none yet, upserted with the latest accepted payload per key,
     stamped with the batch time: the latest accepted fetched_at). Raises
     ``IngestFailed`` after writing when a run that was not restarted failed
     its gate. Returns the new raw table as written.
@@ -88,7 +100,8 @@ def run_ingest(spark: SparkSession, root: str, lake: Lake, fail_on_gate: bool =
     accepted = ingest.accepted_fetches(validated)
     batch_ts = accepted.select(F.max("fetched_at")).scalar()
     latest = ingest.latest_per_key(accepted).select("entity_id", "raw_json", batch_ts.alias("ingested_at"))
-    target = read_landed(spark, root, "raw_entities")
+    merged_before = lake.current_path("bronze", "raw_entities") is not None
+    target = lake.read_table("bronze", "raw_entities") if merged_before else read_landed(spark, root, "raw_entities")
     lake.write_table(ingest.bronze_upsert(target, latest), "bronze", "raw_entities")
     runs = read_landed(spark, root, "ingest_runs")
     refs = ingest.listing_flatten(read_landed(spark, root, "listing_pages"))

@@ -49,6 +49,16 @@ NEIGHBORS_SCHEMA = T.StructType(
     ]
 )
 
+#: Schema of each served table.
+SERVED_SCHEMAS = {
+    "summary": SUMMARY_SCHEMA,
+    "stats_by_level": STATS_SCHEMA,
+    "stats_by_type": STATS_SCHEMA,
+    "stats_by_attribute": STATS_SCHEMA,
+    "chains": CHAINS_SCHEMA,
+    "neighbors": NEIGHBORS_SCHEMA,
+}
+
 
 def serving_tables(cat: Catalogue) -> dict[str, tuple[DataFrame, T.StructType, serving.Contract]]:
     """The six served tables with their schemas and contracts."""

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from catalink.operators import ingest
-from catalink.plans.ingest import upsert_batch
 from catalink.sources.landed import LANDED_SCHEMAS
 
 
@@ -59,7 +58,7 @@ def current_raw(spark: SparkSession, target: DataFrame, out_dir: str) -> DataFra
     changes = spark.read.parquet(f"{out_dir}/changes").select(
         F.col("entity_id").alias("key"), F.col("raw_json").alias("body"), "fetched_at", "fetch_id"
     )
-    return ingest.bronze_upsert(target, upsert_batch(changes))
+    return ingest.bronze_upsert(target, ingest.upsert_batch(changes))
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

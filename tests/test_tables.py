@@ -11,7 +11,6 @@ import uuid
 from pyspark.sql import functions as F
 
 from catalink.operators import ingest
-from catalink.plans.ingest import upsert_batch
 from catalink.sinks import snapshots
 from catalink.sinks.lake import Lake
 from catalink.sources.landed import LANDED_SCHEMAS
@@ -100,7 +99,7 @@ def test_streams_match_batch_and_survive_a_restart(spark, scratch):
 
     got = run_upsert()
     all_rows = spark.read.parquet(landing)
-    batch = ingest.bronze_upsert(target, upsert_batch(ingest.accepted_fetches(ingest.validate_fetches(all_rows))))
+    batch = ingest.bronze_upsert(target, ingest.upsert_batch(ingest.accepted_fetches(ingest.validate_fetches(all_rows))))
     assert sorted(got.collect()) == sorted(batch.collect())
     names = {r.entity_id: json.loads(r.raw_json)["name"] for r in got.collect() if r.entity_id != 9}
     assert names == {1: "one-new", 2: "two"}
