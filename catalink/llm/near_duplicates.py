@@ -2,10 +2,10 @@
 
 Documents are compared as sets of word shingles. Documents with equal sets form one node, so
 exact copies never meet one by one. Nodes that agree in a whole band of their signature are
-candidates; a link holds only if the full sets overlap enough. In a crowded band, all nodes
-are first tried against a few of its members, which joins most of them; then only pairs that
-are still apart are compared, so that no link between components is lost and no group is
-expanded into all its pairs.
+candidates; a link holds only if the full sets overlap enough. In a crowded band, nodes are
+tried against a few of its members, which joins most of them. Those still apart are compared
+only where they share rare shingles, as linked sets must. So no link between components is
+lost, and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ ROWS = 6
 CROWD = 12
 #: Members of a crowded band that all others are tried against first. They are chosen alike in
 #: every band, so that a group meets the same few in all its bands.
-CENTRES = 4
+CENTRES = 2
+#: How often new centres are chosen among the members still apart.
+TURNS = 2
 #: Signature bits (one a lane) in which linked nodes may differ: at the threshold 30 of 240 do
 #: on average, with a standard deviation of 5.
 MOST_BITS_APART = 58
@@ -85,30 +87,61 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= LEAST_OVERLAP * union).select("a", "b")
 
 
+def _apart(crowd: DataFrame, links: DataFrame) -> DataFrame:
+    """(band, node, root) of the bands whose members do not hang together yet."""
+    rooted = crowd.select("band", "node").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return saved(rooted.join(split.select("band"), "band", "left_semi"))
+
+
+def _with_centres(apart: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of all members with a few of their band."""
+    picks = [F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn * CENTRES + i))) for i in range(CENTRES)]
+    centres = apart.groupBy("band").agg(F.array_distinct(F.array(*picks)).alias("centres"))
+    met = apart.join(centres.select("band", F.explode("centres").alias("centre")), "band").where("root != centre.root")
+    return met.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+
+
+def _sharing_rare(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) that can still be links: they share one of their rarest shingles.
+
+    With all shingles ordered by how many sets hold them, and two sets that must share n of
+    them, one is among the first size - n + 1 of both. The wording that a crowd has in common
+    comes last and joins nobody.
+    """
+    rest = apart.select("node", "root").distinct().join(sets, "node")
+    held = rest.select("node", "root", F.size("members").alias("size"), F.explode("members").alias("shingle"))
+    uses = held.groupBy("shingle").agg(F.count("*").alias("uses"))
+    ordered = held.join(uses, "shingle").groupBy("node", "root", "size").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("held"))
+    # A partner has three quarters of the size at least, so a quarter of the places can count.
+    some = F.slice("held", F.lit(1), F.expr("cast(size - ceil(3 * size / 4) + 1 as int)"))
+    rare = saved(ordered.select("node", "root", "size", F.posexplode(some).alias("place", "rare")).where("rare.uses > 1").select("node", "root", "size", "place", "rare.shingle"))
+
+    one, two = rare.alias("one"), rare.alias("two")
+    both = F.col("one.size") + F.col("two.size")
+    spare = [F.col(f"{x}.size") - F.ceil(LEAST_OVERLAP * both / (100 + LEAST_OVERLAP)) for x in ("one", "two")]
+    early = (F.col("one.place") <= spare[0]) & (F.col("two.place") <= spare[1])
+    alike = (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.root") != F.col("two.root")) & (F.col("one.node") < F.col("two.node"))
+    return one.join(two, alike & early).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
+
+
 def _links(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, root) of all nodes that are linked with another one."""
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    crowds = banded.groupBy("band").agg(
-        F.count("*").alias("size"), *(F.min_by("node", F.xxhash64("node", F.lit(i))).alias(f"c{i}") for i in range(CENTRES))
-    )
-    shared = saved(banded.join(crowds.where("size > 1"), "band"))
-    centres = shared.where(F.col("size") > CROWD).select("node", F.explode(F.array_distinct(F.array(*(f"c{i}" for i in range(CENTRES))))).alias("centre"))
-    first = centres.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-    known = components(_confirmed(first.distinct(), sets))
-
-    sketches = nodes.select("node", "n_shingles", "bits").join(shared.select("node").distinct(), "node", "left_semi")
-    rooted = sketches.join(known, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    members = shared.select("band", "node").join(rooted, "node")
-    split = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    members = saved(members.join(split.select("band"), "band", "left_semi"))
-    one, two = members.alias("one"), members.alias("two")
+    shared = saved(banded.join(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band"))
+    few = shared.where(F.col("size") <= CROWD).join(nodes.select("node", "n_shingles", "bits"), "node")
+    one, two = few.alias("one"), few.alias("two")
     apart = sum(F.bit_count(F.col("one.bits")[i].bitwiseXOR(F.col("two.bits")[i])) for i in range(4))
-    small, large = F.least("one.n_shingles", "two.n_shingles"), F.greatest("one.n_shingles", "two.n_shingles")
-    close = (100 * small >= LEAST_OVERLAP * large) & (apart <= MOST_BITS_APART)
-    apart_still = (F.col("one.node") < F.col("two.node")) & (F.col("one.root") != F.col("two.root"))
-    rest = one.join(two, (F.col("one.band") == F.col("two.band")) & apart_still & close)
-    pairs = rest.select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
-    return components(known.select("node", "root").union(_confirmed(pairs, sets)))
+    smaller, larger = F.least("one.n_shingles", "two.n_shingles"), F.greatest("one.n_shingles", "two.n_shingles")
+    close = (100 * smaller >= LEAST_OVERLAP * larger) & (apart <= MOST_BITS_APART)
+    pairs = one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.node") < F.col("two.node")) & close)
+    links = saved(_confirmed(pairs.select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct(), sets))
+
+    crowd = shared.where(F.col("size") > CROWD)
+    for turn in range(TURNS):
+        crowd = _apart(crowd, links)
+        links = links.union(saved(_confirmed(_with_centres(crowd, turn), sets)))
+    return components(links.union(_confirmed(_sharing_rare(_apart(crowd, links), sets), sets)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -184,8 +184,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Mo
     return model
 
 
-def score_toxicity(docs: DataFrame, model: Model, score: str = "score") -> DataFrame:
-    """The documents with a score from 0 to 1, the likelihood of toxicity, and `passages`: first
+def score_toxicity(docs: DataFrame, model: Model, score: str = "score", passages: str = "passages") -> DataFrame:
+    """The documents with a score from 0 to 1, the likelihood of toxicity, and passages: first
     and last word and score of each toxic passage. Null and empty texts have no passages.
     All columns are kept, but for those named as the results."""
 
@@ -196,11 +196,11 @@ def score_toxicity(docs: DataFrame, model: Model, score: str = "score") -> DataF
                 evidence, found = model.evidence(split_words(part.column("text"), STEMS))
                 spans = [[{"first": s.start, "last": s.end - 1, "score": s.score} for s in x] for x in found]
                 part = part.append_column(score, pa.array(model.probability(evidence)))
-                yield part.append_column("passages", pa.array(spans, kind))
+                yield part.append_column(passages, pa.array(spans, kind))
 
-    kept = docs.drop(score, "passages")
+    kept = docs.drop(score, passages)
     spans = T.ArrayType(T.StructType().add("first", "long").add("last", "long").add("score", "double"))
-    schema = T.StructType([*kept.schema, T.StructField(score, T.DoubleType()), T.StructField("passages", spans)])
+    schema = T.StructType([*kept.schema, T.StructField(score, T.DoubleType()), T.StructField(passages, spans)])
     return kept.mapInArrow(rate, schema)
 
 

@@ -41,7 +41,8 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _CODES = mix(np.arange(1, 257, dtype=_U64) * _U64(_BASE))
 _CODES[65:91] = _CODES[97:123]
 _UP = _powers(_BASE, BLOCK)
-_DOWN = _powers(pow(_BASE, -1, 1 << 64), BLOCK)
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_DOWN = _powers(_INVERSE, BLOCK)
 
 
 @dataclass
@@ -111,7 +112,7 @@ def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, parts: Seq
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + BLOCK, "right")))
         left = starts[i]
         size = int(ends[j - 1] - left)
-        up, down = (_UP, _DOWN) if size <= BLOCK else (_powers(_BASE, size), _DOWN)
+        up, down = (_UP, _DOWN) if size <= BLOCK else (_powers(_BASE, size), _powers(_INVERSE, size))
         sums = np.zeros(size + 1, dtype=_U64)
         np.cumsum(_CODES[raw[left : ends[j - 1]]] * up[:size], out=sums[1:])
         for row, (a, b) in zip(out, [(starts, ends), *parts]):

@@ -243,3 +243,45 @@ def test_likelihoods_count_every_word(docs, none, texts):
 def test_licence_notices_are_named(docs, none):
     assert [tuple(r)[:3] for r in licences.licence_notices(docs).collect()] == [(11, 1, "mit")]
     assert licences.licence_notices(none).count() == 0
+
+
+def test_stages_leave_columns_of_any_name_alone(spark, tmp_path):
+    # Made-up rows whose columns are named like what the stages add.
+    labels = [(i, int(i % 2), int(i % 3 == 0)) for i in range(40)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(i, sentence(i, 30), *"abcdef") for i in range(40)] + [(None, None, *"abcdef")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, passages string, quality string, _quality string, toxicity string, row string, _row string")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.schema == docs.schema and {r[2:] for r in kept.collect()} <= {tuple("abcdef")}, name
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_very_long_words_are_hashed_like_others():
+    word = "x" * 600_000
+    found = words.split_words(pa.array([f"a {word} b", f"{word}y {word}"]), ending=3)
+    assert found.counts.tolist() == [3, 2] and found.hashes[1] == found.hashes[4] != found.hashes[3]
+    assert found.stems[0][1] == found.stems[0][4] == words.split_words(pa.array(["xxx"])).hashes[0]
+
+
+def test_near_copies_that_share_few_changes_stay_apart(spark):
+    # Made-up copies of one text, two words replaced in each: a few pairs are links, most are not.
+    rng = random.Random(7)
+    base, rows = sentence(6, 60).split(), []
+    for i in range(150):
+        copy = list(base)
+        for place in rng.sample(range(60), 2):
+            copy[place] = f"new{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(56)} for i, t in rows}
+    root = {i: i for i in sets}
+    for i in sets:
+        for j in range(i):
+            shared = len(sets[i] & sets[j])
+            if 100 * shared >= 75 * (len(sets[i]) + len(sets[j]) - shared):
+                low, high = sorted((root[i], root[j]))
+                root = {k: low if v == high else v for k, v in root.items()}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == root
+    assert 1 < len(set(root.values())) < 150
