@@ -18,16 +18,33 @@ from catalink.llm.toxicity import fit_toxicity, score_toxicity
 from catalink.sinks.scratch import saved
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents do not have."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that the quality classifier does not reject."""
+    """Keep documents that the quality classifier does not reject.
+
+    Null and empty texts are scored as texts without words. Repeated rows fare alike. Columns of
+    any name stay as they are; no document gives none.
+    """
+    score = unused(docs, "quality")
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model, "_quality").where("_quality >= 0.5").select(docs.columns)
+    return score_quality(docs, model, score).where(F.col(score) >= 0.5).select(docs.columns)
 
 
 def civil_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents without significant toxic passages."""
+    """Keep documents without significant toxic passages.
+
+    Null and empty texts have none and stay, each repeated row too. Columns of any name stay as
+    they are; no document gives none.
+    """
+    score, passages = unused(docs, "toxicity"), unused(docs, "passages")
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model, "_toxicity").where("_toxicity < 0.5").select(docs.columns)
+    return score_toxicity(docs, model, score, passages).where(F.col(score) < 0.5).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,20 +53,29 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows have a key of their own here, since a doc_id can be null or occur twice. It is written
     down with them, so that it stays the same whenever they are read.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "zstd")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    row = unused(docs, "row")
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "zstd")
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))).alias("first")
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(first).select(F.col("first.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def unseen_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that hold no benchmark item."""
+    """Keep documents that hold no benchmark item.
+
+    Null and empty texts hold none and stay, each repeated row too. Columns of any name stay as
+    they are; no document gives none.
+    """
     return without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 2048 tokens."""
+    """Pack what is left into sequences of 2048 tokens.
+
+    Null and empty texts are an end token alone; repeated rows are packed each. Columns other
+    than doc_id and text are dropped; no document gives no sequence.
+    """
     return packed(docs, read_tokenizer(None, "word_bpe_49k.json"))
 
 
