@@ -30,8 +30,25 @@ def is_json_object(text: Column) -> Column:
 
 
 def payload(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
-    """A JSON object read by its declared schema; a mistyped value is NULL for that field only."""
-    return F.from_json(text, schema)
+    """A JSON object read by its declared schema; a mistyped value is NULL for that field only.
+
+    The parser itself would turn booleans, lists and objects into text where text is declared.
+    Keys that hold one are renamed first, so the field is not found. In a JSON string a quote
+    has a backslash before it, so only keys are met.
+    """
+    keys = "|".join(sorted(_text_keys(schema)))
+    mistyped = rf'(?<!\\)"({keys})"(\s*:\s*(?:true|false|[\[{{]))'
+    exact = F.regexp_replace(text, mistyped, r'"$1, mistyped"$2') if keys else text
+    return F.from_json(exact, schema, {"allowSingleQuotes": "false"})
+
+
+def _text_keys(dtype: T.DataType) -> set[str]:
+    """Names of the text fields at any depth."""
+    if isinstance(dtype, T.ArrayType):
+        return _text_keys(dtype.elementType)
+    if not isinstance(dtype, T.StructType):
+        return set()
+    return {f.name for f in dtype.fields if isinstance(f.dataType, T.StringType)}.union(*(_text_keys(f.dataType) for f in dtype.fields))
 
 
 def missing_keys(text: Column, keys: Sequence[str]) -> Column:
@@ -89,7 +106,7 @@ def schema_drift(text: Column, typed: Column, schema: T.StructType) -> Column:
     """True when ``text`` is not a JSON object, or when any key present with a
     non-null value, at any depth of ``schema``, parses to NULL in ``typed``.
 
-    ``typed`` must be ``from_json(text, schema)``. Two more parses of the
+    ``typed`` must be ``payload(text, schema)``. Two more parses of the
     whole document do the work: each top-level value as raw text (a list
     given as a string shows here), and the same nesting with text leaves,
     compared leaf by leaf and element by element with ``typed`` (a quoted

@@ -10,10 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from catalink.functions.json import payload
+from catalink.functions.json import is_json_object, payload
 from catalink.schema import PAYLOAD_SCHEMA, TagFamily
 
 
+def whole_objects(raw: DataFrame, json_col: str = "raw_json") -> DataFrame:
+    """``raw`` with NULL for every text that is not one whole JSON object. A refresh gates on
+    such texts instead, so that its tables need no second parse."""
+    return raw.withColumn(json_col, F.when(is_json_object(F.col(json_col)), F.col(json_col)))
+
+
 def parse_payload(raw: DataFrame, schema: T.StructType = PAYLOAD_SCHEMA, json_col: str = "raw_json") -> DataFrame:
     """Typed nested columns, one per top-level key of ``schema``.
 

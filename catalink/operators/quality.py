@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from catalink.functions.json import is_json_object, schema_drift
+from catalink.functions.json import is_json_object, payload, schema_drift
 from catalink.operators.normalize import prior_pairs
 from catalink.schema import PAYLOAD_SCHEMA
 
@@ -22,6 +22,16 @@ class GateFailed(RuntimeError):
     """A data gate rejected its input; nothing downstream should be written."""
 
 
+def _unparsed(text: Column) -> Column:
+    """Whether a payload has no readable id or is not one whole JSON object."""
+    return payload(text)["id"].isNull() | ~is_json_object(text)
+
+
+def unparsed_rows(raw: DataFrame, json_col: str = "raw_json") -> int:
+    """How many payloads must stop normalisation."""
+    return raw.agg(F.count_if(_unparsed(F.col(json_col)))).first()[0]
+
+
 def parse_gate(raw: DataFrame, schema: T.StructType = PAYLOAD_SCHEMA, json_col: str = "raw_json") -> DataFrame:
     """(total, unparsed, corrupt, passed, strict_passed) over the raw table.
 
@@ -30,9 +40,9 @@ def parse_gate(raw: DataFrame, schema: T.StructType = PAYLOAD_SCHEMA, json_col:
     JSON objects at all; strict mode also gates on them.
     """
     text = F.col(json_col)
-    typed = F.from_json(text, schema)
+    typed = payload(text, schema)
     flags = raw.select(
-        (typed["id"].isNull() | ~is_json_object(text)).alias("unparsed"),
+        _unparsed(text).alias("unparsed"),
         schema_drift(text, typed, schema).alias("corrupt"),
     )
     agg = flags.agg(

@@ -37,15 +37,15 @@ def run_silver(spark: SparkSession, raw: DataFrame, lake: Lake, strict: bool = F
     """Parse ``raw`` once, gate on unparsed ids, then replace the thirteen silver tables.
 
     The gate runs before any write, so a failed gate leaves the previous
-    tables in place. The parsed payloads are persisted for the gate and the
-    thirteen writes and released afterwards. With ``strict`` the raw text is
-    also checked for values that the schema lost and for text around objects.
+    tables in place. The parsed payloads are persisted for the thirteen writes
+    and released afterwards. With ``strict`` the raw text is also checked for
+    values that the schema lost.
     """
     cat = Catalogue(spark, "", raw=raw, ladder={}, persist_parsed=True)
     try:
-        unparsed = cat.parsed.agg(F.count_if(F.col("id").isNull())).first()[0]
+        unparsed = quality.unparsed_rows(raw)
         if unparsed:
-            raise quality.GateFailed(f"parse gate failed: {unparsed} unparsed ids")
+            raise quality.GateFailed(f"parse gate failed: {unparsed} unparsed payloads")
         if strict:
             quality.require_gate(quality.parse_gate(raw).first(), strict=True)
         lake.ensure_layers()

@@ -15,7 +15,7 @@ from catalink.plans.sql_parts import EDGES, EL_ID, PARSED, el_text, elements, ty
 
 def parse_payload(spark: SparkSession, root: str) -> DataFrame:
     """Every raw payload as typed nested columns by the declared record schema."""
-    return normalize.parse_payload(Catalogue(spark, root).raw)
+    return normalize.parse_payload(normalize.whole_objects(Catalogue(spark, root).raw))
 
 
 def parse_gate(spark: SparkSession, root: str) -> DataFrame:

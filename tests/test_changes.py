@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalink.functions.json import is_json_object
-from catalink.operators import history, ingest
+from catalink.operators import history, ingest, normalize, quality
 from catalink.plans import changes, gold
 from catalink.plans.catalogue import Catalogue
 from catalink.plans.ingest import merge_into_raw, run_ingest
+from catalink.plans.jobs import run_silver
 from catalink.plans.published import PublishedCatalogue, answers
 from catalink.plans.serving import run_export
 from catalink.schema import REQUIRED_KEYS
@@ -198,3 +199,32 @@ def test_text_behind_an_object_is_no_object(spark):
 def test_the_summary_reads_the_raw_table_three_times(spark):
     plan = gold.entity_summary(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") <= 3
+
+
+# Made-up payloads with a value of the wrong type, text behind the object or single quotes.
+MISTYPED = [
+    ('{"id":1,"name":true}', (1, None)),
+    ('{"id":2,"name":{"id":9,"name":"x"}}', (2, None)),
+    ('{"id":3,"name" : ["a"]}', (3, None)),
+    ('{"id":4,"name":12}', (4, "12")),
+    ('{"id":5,"name":"say \\\\"name\\\\": true"}', (5, 'say "name": true')),
+    ('{"id":6,"name":"x"} junk', (None, None)),
+    ('{"id":7,"name":"x"}] junk', (None, None)),
+    ("{'id':8,'name':'x'}", (None, None)),
+    ('{"id":9,"name":null}', (9, None)),
+]
+
+
+def test_values_of_another_type_are_null(spark):
+    raw = raw_frame(spark, [text.replace("\\\\", "\\") for text, _ in MISTYPED])
+    found = normalize.parse_payload(normalize.whole_objects(raw)).select("id", "name").collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(repr(want) for _, want in MISTYPED)
+    levels = raw_frame(spark, ['{"id":1,"levels":[{"id":1,"level":false},{"id":2,"level":"Adult"}]}'])
+    assert normalize.parse_payload(levels).first()["levels"] == [(1, None), (2, "Adult")]
+    assert tuple(quality.parse_gate(raw.union(levels)).first())[:3] == (10, 3, 7)
+
+
+def test_a_refresh_stops_where_the_gate_does(spark, scratch):
+    raw = raw_frame(spark, [payload(1), json.dumps(payload(2)) + " junk"])
+    with pytest.raises(quality.GateFailed):
+        run_silver(spark, raw, lake_in(spark, scratch))
