@@ -12,7 +12,6 @@ bytes, data bytes), in ascending doc_id order within and across parts.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from catalink.llm.numbering import range_bounds
 from catalink.llm.tokens import encoder
 from catalink.llm.words import slices
-from catalink.sinks.scratch import shared_folder
+from catalink.sinks.scratch import saved, shared_folder
 
 END = 0
 
@@ -54,28 +53,37 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out
 
 
-def token_counts(docs: DataFrame, definition: str) -> np.ndarray:
-    """How often each id of the vocabulary occurs in all texts, end ids included."""
+def encoded(docs: DataFrame, definition: str) -> DataFrame:
+    """(doc_id, ids) of every text, an end id included, as bytes of the encoder's number type.
+    They are written once, since both their counts and the files draw on them."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(definition)
-        total = np.zeros(coder.tokenizer.get_vocab_size(), dtype=np.int64)
+        end = np.array([END], dtype=coder.ids).tobytes()
         for batch in batches:
-            for part in slices(batch, limit=1 << 22):
-                total[END] += part.num_rows
-                found: Counter[str] = Counter()
-                for text in part.column("text").to_pylist():
-                    found.update(coder.pieces(text or ""))
-                ids = coder.encode_pieces(list(found))
-                times = np.fromiter(found.values(), dtype=np.int64, count=len(found))
-                sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // np.dtype(coder.ids).itemsize
-                flat = np.frombuffer(b"".join(ids), dtype=coder.ids)
-                total += np.bincount(flat, weights=np.repeat(times, sizes), minlength=len(total)).astype(np.int64)
+            for rows in slices(batch, limit=1 << 22):
+                texts = [ids.tobytes() + end for ids in coder.encode(rows.column("text").to_pylist())]
+                yield pa.record_batch({"doc_id": rows.column("doc_id"), "ids": pa.array(texts, pa.binary())})
+
+    return saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary"), "zstd")
+
+
+def token_counts(texts: DataFrame, definition: str) -> np.ndarray:
+    """How often each id of the vocabulary occurs in all encoded texts."""
+    coder = encoder(definition)
+    size, kind = coder.tokenizer.get_vocab_size(), coder.ids
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            for i in range(0, batch.num_rows, 1_000):
+                ids = b"".join(batch.column("ids").slice(i, 1_000).to_pylist())
+                total += np.bincount(np.frombuffer(ids, dtype=kind), minlength=size)
         seen = np.flatnonzero(total)
         yield pa.record_batch({"id": seen.astype(np.int32), "n": total[seen]})
 
-    rows = docs.select("text").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(encoder(definition).tokenizer.get_vocab_size(), dtype=np.int64)
+    rows = texts.select("ids").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(size, dtype=np.int64)
     total[rows["id"]] = rows["n"]
     return total
 
@@ -87,33 +95,32 @@ def write_tokens(docs: DataFrame, definition: str, path: str) -> np.ndarray:
     any order. Other columns are ignored. No document gives no rows.
     """
     spark = docs.sparkSession
-    by_rank = np.argsort(-token_counts(docs, definition), kind="stable").astype(np.uint32)
+    texts, kind = encoded(docs, definition), encoder(definition).ids
+    by_rank = np.argsort(-token_counts(texts, definition), kind="stable").astype(np.uint32)
     rank_of = np.empty_like(by_rank)
     rank_of[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = np.array(range_bounds(docs, "doc_id", parts), dtype=np.int64)
+    cuts = np.array(range_bounds(texts, "doc_id", parts), dtype=np.int64)
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(definition)
+    def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, limit=1 << 22):
-                texts = coder.encode(rows.column("text").to_pylist())
-                packed = [pack(rank_of[np.append(ids, END)]) for ids in texts]
+            for i in range(0, batch.num_rows, 1_000):
+                rows = batch.slice(i, 1_000)
+                ids = [np.frombuffer(x, dtype=kind) for x in rows.column("ids").to_pylist()]
+                packed = [pack(rank_of[x]) for x in ids]
                 doc_ids = rows.column("doc_id")
                 part = np.searchsorted(cuts, doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy(), "left")
                 yield pa.record_batch(
                     {
                         "part": part.astype(np.int32),
                         "doc_id": doc_ids,
-                        "n_tokens": np.array([len(ids) + 1 for ids in texts], dtype=np.int64),
+                        "n_tokens": np.array(list(map(len, ids)), dtype=np.int64),
                         "control": pa.array([c for c, _ in packed], pa.binary()),
                         "data": pa.array([d for _, d in packed], pa.binary()),
                     }
                 )
 
-    coded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode, "part int, doc_id long, n_tokens long, control binary, data binary"
-    )
+    coded = texts.mapInArrow(rank, "part int, doc_id long, n_tokens long, control binary, data binary")
     sorted_parts = coded.repartitionById(parts, F.col("part")).sortWithinPartitions("part", "doc_id")
     schema = "part int, doc_id long, n_tokens long, control binary, data binary, start_in_part long"
     sorted_parts.mapInArrow(_with_starts, schema).write.option("compression", "none").parquet(path)
