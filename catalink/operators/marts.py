@@ -133,12 +133,12 @@ def tag_stats(bridge: DataFrame, dim: DataFrame, family: TagFamily) -> DataFrame
     """(label, entity_count, pos): distinct entities per label, largest first.
 
     Two ids sharing a label merge; an id with two spellings counts under both.
-    Ties break on the label's bytes.
+    Tags without a label count under NULL. Ties break on the label's bytes, NULL last.
     """
     pairs = bridge.select("entity_id", family.id_col).distinct()
-    labels = dim.select(family.id_col, F.col(family.label_col).alias("label")).where(F.col("label").isNotNull())
+    labels = dim.select(family.id_col, F.col(family.label_col).alias("label"))
     counts = pairs.join(labels, family.id_col).groupBy("label").agg(F.count_distinct("entity_id").alias("entity_count"))
-    return with_position(counts, [F.desc("entity_count"), F.asc("label")]).select("label", "entity_count", F.col("pos").cast("int"))
+    return with_position(counts, [F.desc("entity_count"), F.asc_nulls_last("label")]).select("label", "entity_count", F.col("pos").cast("int"))
 
 
 def chains_named(chains: DataFrame, dim: DataFrame) -> DataFrame:

@@ -156,7 +156,7 @@ STAT_LISTING_SQL = f"""WITH {SUMMARY}
 SELECT label, entity_count, CAST(row_number() OVER (ORDER BY entity_count DESC, label) AS INTEGER) AS pos
 FROM (SELECT d.label, count(DISTINCT b.entity_id) AS entity_count
       FROM ty_b b JOIN ty_d d ON b.tag_id = d.tag_id
-      WHERE d.label IS NOT NULL GROUP BY d.label)"""
+      GROUP BY d.label)"""
 FILTERED_LISTING_PAGE_SQL = f"""WITH {SUMMARY},
 m AS (SELECT * FROM summary WHERE list_contains(levels, 'Adult') AND lower(name) LIKE '%ro%')
 SELECT (SELECT count(*) FROM m) AS total, CAST(20 + row_number() OVER (ORDER BY entity_id) AS BIGINT) AS pos, {_SUMMARY_COLS}

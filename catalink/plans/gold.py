@@ -110,7 +110,7 @@ def _stats_sql(alias: str) -> str:
 SELECT label, entity_count, CAST(row_number() OVER (ORDER BY entity_count DESC, label) AS INTEGER) AS pos
 FROM (SELECT d.label, count(DISTINCT b.entity_id) AS entity_count
       FROM {alias}_b b JOIN {alias}_d d ON b.tag_id = d.tag_id
-      WHERE d.label IS NOT NULL GROUP BY d.label)"""
+      GROUP BY d.label)"""
 
 
 ENTITY_TAG_SETS_SQL = f"WITH {SUMMARY}\nSELECT entity_id, labels FROM lv_s"
@@ -122,7 +122,7 @@ STATS_BY_SKILL_SQL = f"""WITH {PARSED},{family('sk', 'skills', 'skill')}
 SELECT label, entity_count, CAST(row_number() OVER (ORDER BY entity_count DESC, label) AS INTEGER) AS pos
 FROM (SELECT d.label, count(DISTINCT b.entity_id) AS entity_count
       FROM sk_b b JOIN sk_d d ON b.tag_id = d.tag_id
-      WHERE d.label IS NOT NULL GROUP BY d.label)"""
+      GROUP BY d.label)"""
 TOP_LEVEL_COMBINATIONS_SQL = f"""WITH {SUMMARY}
 SELECT levels, n, CAST(row_number() OVER (ORDER BY n DESC, levels) AS INTEGER) AS pos
 FROM (SELECT levels, count(*) AS n FROM summary GROUP BY levels)

@@ -228,3 +228,9 @@ def test_a_refresh_stops_where_the_gate_does(spark, scratch):
     raw = raw_frame(spark, [payload(1), json.dumps(payload(2)) + " junk"])
     with pytest.raises(quality.GateFailed):
         run_silver(spark, raw, lake_in(spark, scratch))
+
+
+def test_tags_without_a_label_are_counted(spark):
+    docs = [payload(i, levels=["Adult"]) for i in (1, 2)] + [payload(3) | {"levels": [{"id": 5, "level": None}]}]
+    stats = Catalogue(spark, "", raw=raw_frame(spark, docs)).stats("level")
+    assert sorted(map(tuple, stats.collect()), key=lambda r: r[2]) == [("Adult", 2, 1), (None, 1, 2)]
