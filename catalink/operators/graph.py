@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalink.functions.stage import chain_rank
+from catalink.sinks.scratch import saved
 
 
 def stage_rank(entities: DataFrame, level_sets: DataFrame, ranks) -> DataFrame:
@@ -134,3 +135,28 @@ def longest_chains(dag: DataFrame, rounds: int, checkpoint_every: int = 3) -> Da
         "path",
         F.size("path").cast("long").alias("depth"),
     )
+
+
+def shortest_routes(edges: DataFrame, entities: DataFrame, entity_id: int) -> DataFrame:
+    """(entity_id, hops, path, conditions) of every entity that links lead to from one entity.
+
+    The search spreads one hop a round and ends when a round finds nobody new. Each entity
+    keeps its first route; of several, the one with the smallest ids from the start. A step's
+    condition is that of the pair's first link. An unknown id gives no rows.
+    """
+    known = entities.select("entity_id").where("entity_id is not null").distinct()
+    pairs = edges.where("src_id != dst_id").groupBy("src_id", "dst_id").agg(F.min_by(F.struct("condition"), "edge_pos").alias("link"))
+    links = saved(pairs.join(known.withColumnRenamed("entity_id", "dst_id"), "dst_id").select("src_id", "dst_id", "link.condition"))
+    start = known.where(F.col("entity_id") == F.lit(int(entity_id)))
+    newest = saved(start.select("entity_id", F.lit(0).cast("long").alias("hops"), F.array("entity_id").alias("path"), F.array().cast("array<string>").alias("conditions")))
+    found = newest
+    while not newest.isEmpty():
+        on = newest.join(links, newest["entity_id"] == links["src_id"]).select(
+            F.col("dst_id").alias("entity_id"),
+            F.struct(F.concat("path", F.array("dst_id")).alias("path"), F.concat("conditions", F.array("condition")).alias("conditions")).alias("route"),
+        )
+        # Routes of one round are equally long, and no two to an entity have the same path.
+        best = on.join(found.select("entity_id"), "entity_id", "left_anti").groupBy("entity_id").agg(F.min("route").alias("route"))
+        newest = saved(best.select("entity_id", F.size("route.conditions").cast("long").alias("hops"), "route.*"))
+        found = found.union(newest)
+    return found

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalink.operators import explore
+from catalink.operators import explore, graph
 from catalink.plans.catalogue import Catalogue
 from catalink.plans.sql_parts import DAG, FORWARD, NEIGHBORS, SUMMARY
 
@@ -97,6 +97,12 @@ def display_labels(spark: SparkSession, root: str) -> DataFrame:
     return explore.display_labels(c.summary, c.neighbors)
 
 
+def shortest_routes(spark: SparkSession, root: str, entity_id: int = 1) -> DataFrame:
+    """For one entity, the shortest route of links to every entity it can become."""
+    c = Catalogue(spark, root)
+    return graph.shortest_routes(c.fact_edge, c.dim_entity, entity_id)
+
+
 def entity_detail_view(spark: SparkSession, root: str, entity_id: int = 1) -> DataFrame:
     """One entity's detail page: summary, neighbours, capped tree and hidden count."""
     c = Catalogue(spark, root)

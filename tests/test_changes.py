@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catalink.functions.json import is_json_object
 from catalink.operators import history, ingest, normalize, quality
-from catalink.plans import changes, gold
+from catalink.plans import changes, explore, gold
 from catalink.plans.catalogue import Catalogue
 from catalink.plans.ingest import merge_into_raw, run_ingest
 from catalink.plans.jobs import run_silver
@@ -234,3 +234,28 @@ def test_tags_without_a_label_are_counted(spark):
     docs = [payload(i, levels=["Adult"]) for i in (1, 2)] + [payload(3) | {"levels": [{"id": 5, "level": None}]}]
     stats = Catalogue(spark, "", raw=raw_frame(spark, docs)).stats("level")
     assert sorted(map(tuple, stats.collect()), key=lambda r: r[2]) == [("Adult", 2, 1), (None, 1, 2)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_routes_are_the_shortest_and_smallest(spark, folder):
+    root = data_dir(folder)
+    known = {r["entity_id"] for r in Catalogue(spark, root).dim_entity.collect()}
+    first = {}
+    for r in sorted(Catalogue(spark, root).fact_edge.collect(), key=lambda r: -r["edge_pos"]):
+        if r["dst_id"] in known and r["src_id"] in known and r["src_id"] != r["dst_id"]:
+            first[r["src_id"], r["dst_id"]] = r["condition"]
+    want, newest = {1: [1]}, [[1]]
+    while newest:
+        longer = sorted(path + [dst] for path in newest for src, dst in first if src == path[-1] and dst not in want)
+        newest = []
+        for path in longer:
+            if path[-1] not in want:
+                want[path[-1]] = path
+                newest.append(path)
+    found = explore.shortest_routes(spark, root).collect()
+    assert {r["entity_id"]: r["path"] for r in found} == want and len(found) == len(want) > 1
+    for r in found:
+        assert r["hops"] == len(r["path"]) - 1
+        if folder != "odd":  # there, repeated rows have links of equal position
+            assert r["conditions"] == [first[step] for step in zip(r["path"], r["path"][1:])]
+    assert explore.shortest_routes(spark, root, -5).count() == 0
