@@ -33,12 +33,12 @@ def payload(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
     """A JSON object read by its declared schema; a mistyped value is NULL for that field only.
 
     The parser itself would turn booleans, lists and objects into text where text is declared.
-    Keys that hold one are renamed first, so the field is not found. In a JSON string a quote
-    has a backslash before it, so only keys are met.
+    Such a value is first moved to a key of its own and its field set to null. Looking for the
+    colons before such values is cheap, as most are few; only then is the key looked at.
     """
     keys = "|".join(sorted(_text_keys(schema)))
-    mistyped = rf'(?<!\\)"({keys})"(\s*:\s*(?:true|false|[\[{{]))'
-    exact = F.regexp_replace(text, mistyped, r'"$1, mistyped"$2') if keys else text
+    mistyped = rf':(?=\s*(?:true|false|[\[{{]))(?<="(?:{keys})"\s{{0,9}}:)'
+    exact = F.regexp_replace(text, mistyped, r':null,"mistyped":') if keys else text
     return F.from_json(exact, schema, {"allowSingleQuotes": "false"})
 
 
