@@ -34,8 +34,8 @@ def layer_table_refresh(spark: SparkSession, root: str) -> DataFrame:
     return lake.read_by_name("silver", "dim_entity")
 
 
-def build_raw_history(spark: SparkSession, root: str, path: str, times=REFRESH_TIMES) -> DataFrame:
-    """Append the raw table's versions to the snapshot table at ``path``.
+def build_raw_history(spark: SparkSession, root: str, path: str, times=REFRESH_TIMES) -> None:
+    """Append the raw table's versions to the history at ``path``.
 
     Version 0 is the landed raw table, stamped with its latest ingested_at.
     Version k upserts the accepted fetches that arrived before ``times[k-1]``
@@ -52,20 +52,20 @@ def build_raw_history(spark: SparkSession, root: str, path: str, times=REFRESH_T
             snapshots.append_snapshot(ingest.bronze_upsert(raw, batch), path, k, ts)
     finally:
         accepted.unpersist()
-    return snapshots.read_snapshots(spark, path)
 
 
 def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     """(version, written_at, n_rows) of the raw table's refresh history."""
     path = fresh_root(spark) + "/bronze/raw_entities_history"
-    return snapshots.snapshot_history(build_raw_history(spark, root, path))
+    build_raw_history(spark, root, path)
+    return snapshots.snapshot_history(spark, path)
 
 
 def snapshot_as_of(spark: SparkSession, root: str, version: int | None = None, ts: _dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
     """The raw table as of a version, or as of the last refresh at or before ``ts``."""
     path = fresh_root(spark) + "/bronze/raw_entities_history"
-    history = build_raw_history(spark, root, path)
-    return snapshots.snapshot_as_of(history, version=version, ts=None if version is not None else ts)
+    build_raw_history(spark, root, path)
+    return snapshots.snapshot_as_of(spark, path, version=version, ts=None if version is not None else ts)
 
 
 def compact_table(spark: SparkSession, root: str, n_files: int = 4) -> DataFrame:

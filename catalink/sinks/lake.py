@@ -15,11 +15,13 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold", "serving")
 MANIFEST = "_manifest"
+MANIFEST_ROW = "layer string, name string, version string, path string, published_at timestamp"
 
 
 def default_root(spark: SparkSession) -> str:
@@ -36,6 +38,16 @@ def fresh_root(spark: SparkSession) -> str:
     return f"{default_root(spark)}/runs/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, without rows where no such folder exists. Other faults are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _new_version() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
@@ -81,7 +93,7 @@ class Lake:
             self.ensure_layers([layer])
             self._register(layer, name, path)
         rows = [(layer, name, version, path, now) for layer, name, version, path in staged]
-        entry = self.spark.createDataFrame(rows, "layer string, name string, version string, path string, published_at timestamp")
+        entry = self.spark.createDataFrame(rows, MANIFEST_ROW)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{MANIFEST}")
         for layer, name, _, path in staged:
             self._swapped[(layer, name)] = path
@@ -138,10 +150,7 @@ class Lake:
         """
         if (layer, name) in self._swapped:
             return self._swapped[(layer, name)]
-        try:
-            manifest = self.spark.read.parquet(f"{self.root}/{MANIFEST}")
-        except Exception:
-            return None
+        manifest = read_if_there(self.spark, f"{self.root}/{MANIFEST}", MANIFEST_ROW)
         latest = (
             manifest.where((F.col("layer") == layer) & (F.col("name") == name))
             .orderBy(F.desc("published_at"), F.desc("version"))

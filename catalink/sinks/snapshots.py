@@ -1,64 +1,103 @@
-"""Table history on plain Parquet: an append-only snapshot table partitioned by
-version, and compaction of a table into fewer files.
+"""Table history on plain Parquet, stored as changes, and compaction of a table into fewer files.
 
-Each refresh appends its rows under a new ``version`` partition stamped with
-``written_at``; earlier partitions are never rewritten. Reading a version is
-a partition filter, so only that version's files are scanned.
+``<path>/changes`` holds for each refresh the rows of every key whose rows are not those of the
+version before, and an empty mark for each key that is gone. ``<path>/versions`` lists the
+refreshes that were written in full; what a broken-off refresh left behind is in no version and
+never read. Nothing written earlier is touched, and storage grows with the changes alone.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalink.sinks.lake import Lake
+from catalink.sinks.lake import Lake, read_if_there
+
+VERSIONS = "version long, written_at timestamp, n_rows long, write string"
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame:
+    return read_if_there(spark, f"{path}/versions", VERSIONS)
 
 
-def append_snapshot(df: DataFrame, path: str, version: int, written_at) -> None:
-    """Append ``df`` as ``version`` of the snapshot table at ``path``.
+def _last_changes(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """(key, digest, row): the rows that each key had in a version; a gone key has one row of NULLs.
 
-    Refuses a version already present, so a rerun cannot duplicate history.
+    Only the columns that the caller uses are read, so comparing digests reads no payloads.
     """
-    spark = df.sparkSession
-    try:
-        existing = spark.read.parquet(path).where(F.col("version") == version).limit(1).count()
-    except Exception:
-        existing = 0
-    if existing:
-        raise ValueError(f"snapshot version {version} already exists at {path}")
-    stamped = df.select(
-        F.lit(int(version)).cast("long").alias("version"),
-        (written_at if isinstance(written_at, Column) else F.lit(written_at)).cast("timestamp").alias("written_at"),
-        *df.columns,
-    )
-    stamped.write.mode("append").partitionBy("version").parquet(path)
+    writes = _versions(spark, path).where(F.col("version") <= version).select("write", "version")
+    changes = spark.read.parquet(f"{path}/changes").join(F.broadcast(writes), "write")
+    last = changes.groupBy(F.col("key").alias("of")).agg(F.max("version").alias("last"))
+    return changes.join(last, F.col("key").eqNullSafe(F.col("of")) & (F.col("version") == F.col("last"))).select("key", "digest", "row")
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def _summed(digests: DataFrame, prefix: str) -> DataFrame:
+    """One row per key that tells its rows from other rows, whatever their order."""
+    total = F.sum(F.col("digest").cast("decimal(20,0)"))
+    return digests.groupBy(F.col("key").alias(f"{prefix}_key")).agg(
+        F.struct(F.count("digest"), F.coalesce(total, F.lit(0))).alias(prefix), F.lit(True).alias(f"in_{prefix}")
+    )
+
 
+def append_snapshot(df: DataFrame, path: str, version: int, written_at, key: str = "entity_id") -> None:
+    """Append ``df`` as the next version of the history at ``path``, storing what changed.
 
-def snapshot_history(snapshots: DataFrame) -> DataFrame:
+    Refuses a version that is not above all earlier ones, so a rerun cannot duplicate history,
+    and other columns than those of the earlier versions. Repeated keys, repeated rows and NULL
+    keys are kept as they are.
+    """
+    spark = df.sparkSession
+    newest = _versions(spark, path).agg(F.max("version")).first()[0]
+    if newest is not None and version <= newest:
+        raise ValueError(f"snapshot version {version} is not above version {newest} at {path}")
+    rows = df.select(F.col(key).alias("key"), F.xxhash64(*df.columns).alias("digest"), F.struct(*df.columns).alias("row"))
+    now = rows.select("key", "digest").persist()
+    try:
+        if newest is None:
+            changes = rows
+        else:
+            before = _last_changes(spark, path, newest)
+            if before.select("row.*").columns != df.columns:
+                raise ValueError(f"the history at {path} has other columns")
+            both = _summed(before, "old").join(_summed(now, "new"), F.col("old_key").eqNullSafe(F.col("new_key")), "full")
+            nothing = F.struct(F.lit(0).cast("long"), F.lit(0).cast("decimal(30,0)"))
+            differs = ~F.coalesce("old", nothing).eqNullSafe(F.coalesce("new", nothing))
+            changed = both.where(differs)
+            gone = changed.where(F.col("in_new").isNull()).select(F.col("old_key").alias("key"))
+            changes = rows.join(changed.where("in_new"), F.col("key").eqNullSafe(F.col("new_key")), "left_semi")
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        write = f"write-{uuid.uuid4().hex}"
+        changes.withColumn("write", F.lit(write)).write.mode("append").partitionBy("write").parquet(f"{path}/changes")
+        stamp = written_at if isinstance(written_at, Column) else F.lit(written_at)
+        entry = spark.range(1, numPartitions=1).select(
+            F.lit(int(version)).cast("long").alias("version"),
+            stamp.cast("timestamp").alias("written_at"),
+            F.lit(now.count()).cast("long").alias("n_rows"),
+            F.lit(write).alias("write"),
+        )
+        entry.write.mode("append").parquet(f"{path}/versions")
+    finally:
+        now.unpersist()
+
+
+def snapshot_history(spark: SparkSession, path: str) -> DataFrame:
     """(version, written_at, n_rows) per version."""
-    return snapshots.groupBy("version", "written_at").agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.col("version").cast("long"), "written_at", "n_rows"
-    )
+    return _versions(spark, path).select("version", "written_at", "n_rows")
 
 
-def snapshot_as_of(snapshots: DataFrame, version: int | None = None, ts=None) -> DataFrame:
+def snapshot_as_of(spark: SparkSession, path: str, version: int | None = None, ts=None) -> DataFrame:
     """Rows of one version: the given one, or the last written at or before ``ts``.
 
-    An unknown version or a time before the first version gives no rows. The
-    chosen version is a one-row scalar subquery over the partition values.
+    An unknown version or a time before the first version gives no rows.
     """
     if (version is None) == (ts is None):
         raise ValueError("give exactly one of version or ts")
-    if version is not None:
-        chosen = F.lit(int(version)).cast("long")
-    else:
-        bound = F.lit(ts).cast("timestamp")
-        chosen = snapshots.where(F.col("written_at") <= bound).select(F.max("version")).scalar()
-    return snapshots.where(F.col("version") == chosen).select(F.col("version").cast("long"), *[c for c in snapshots.columns if c not in ("version", "written_at")])
+    wanted = F.col("version") == version if ts is None else F.col("written_at") <= F.lit(ts).cast("timestamp")
+    chosen = _versions(spark, path).where(wanted).agg(F.max("version")).first()[0]
+    rows = _last_changes(spark, path, -1 if chosen is None else chosen).where(F.col("digest").isNotNull())
+    return rows.select(F.lit(chosen).cast("long").alias("version"), "row.*")
 
 
 def compact_table(lake: Lake, layer: str, name: str, n_files: int) -> DataFrame:

@@ -8,6 +8,7 @@ import json
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from catalink.operators import ingest
@@ -49,17 +50,45 @@ def test_snapshots_select_by_version_or_time(spark, scratch):
     base = spark.createDataFrame([(1, "a"), (2, "b")], "entity_id bigint, raw_json string")
     snapshots.append_snapshot(base, path, 0, dt.datetime(2025, 3, 1))
     snapshots.append_snapshot(base.union(spark.createDataFrame([(3, "c")], base.schema)), path, 1, dt.datetime(2025, 3, 10))
-    hist = snapshots.read_snapshots(spark, path)
-    assert sorted((r.version, r.n_rows) for r in snapshots.snapshot_history(hist).collect()) == [(0, 2), (1, 3)]
-    assert snapshots.snapshot_as_of(hist, ts=dt.datetime(2025, 3, 5)).count() == 2
-    assert snapshots.snapshot_as_of(hist, ts=dt.datetime(2025, 3, 10)).count() == 3
-    assert snapshots.snapshot_as_of(hist, ts=dt.datetime(2025, 2, 1)).count() == 0
-    assert snapshots.snapshot_as_of(hist, version=7).count() == 0
-    try:
+    assert sorted((r.version, r.n_rows) for r in snapshots.snapshot_history(spark, path).collect()) == [(0, 2), (1, 3)]
+    assert snapshots.snapshot_as_of(spark, path, ts=dt.datetime(2025, 3, 5)).count() == 2
+    assert snapshots.snapshot_as_of(spark, path, ts=dt.datetime(2025, 3, 10)).count() == 3
+    assert snapshots.snapshot_as_of(spark, path, ts=dt.datetime(2025, 2, 1)).count() == 0
+    assert snapshots.snapshot_as_of(spark, path, version=7).count() == 0
+    with pytest.raises(ValueError):
         snapshots.append_snapshot(base, path, 1, dt.datetime(2025, 3, 20))
-        raise AssertionError("a repeated version must be refused")
-    except ValueError:
-        pass
+
+
+def test_snapshots_store_changes_and_give_back_whole_versions(spark, scratch):
+    path = _fresh(scratch, "history")
+    versions = [
+        [(k, f"text {k}") for k in range(500)] + [(None, "no key"), (7, "text 7"), (8, None)],
+        [(k, f"text {k}") for k in range(500)] + [(None, "no key"), (7, "text 7"), (8, None)],  # nothing changed
+        [(k, f"text {k}") for k in range(1, 500)] + [(None, "no key"), (None, "no key"), (7, "other"), (900, "new")],
+        [],
+        [(0, "back"), (7, "text 7")],
+    ]
+    stored = []
+    for i, rows in enumerate(versions):
+        df = spark.createDataFrame(rows, "entity_id bigint, raw_json string")
+        snapshots.append_snapshot(df, path, i, dt.datetime(2025, 3, 1 + i))
+        stored.append(spark.read.parquet(f"{path}/changes").count())
+    for i, rows in enumerate(versions):
+        got = snapshots.snapshot_as_of(spark, path, version=i).collect()
+        assert sorted(map(tuple, got), key=repr) == sorted([(i, *r) for r in rows], key=repr)
+    assert [r.n_rows for r in snapshots.snapshot_history(spark, path).orderBy("version").collect()] == [len(v) for v in versions]
+    # The third version changes keys 0 (gone), NULL (two rows), 7 (two rows), 8 (one row) and 900.
+    assert stored[:3] == [503, 503, 503 + 1 + 2 + 2 + 1 + 1]
+
+
+def test_a_broken_off_snapshot_is_never_read(spark, scratch):
+    path = _fresh(scratch, "history")
+    base = spark.createDataFrame([(1, "a")], "entity_id bigint, raw_json string")
+    snapshots.append_snapshot(base, path, 0, dt.datetime(2025, 3, 1))
+    left = spark.read.parquet(f"{path}/changes").withColumn("write", F.lit("write-unfinished"))
+    left.write.mode("append").partitionBy("write").parquet(f"{path}/changes")
+    snapshots.append_snapshot(base, path, 1, dt.datetime(2025, 3, 2))
+    assert [tuple(r) for r in snapshots.snapshot_as_of(spark, path, version=1).collect()] == [(1, 1, "a")]
 
 
 def _land(spark, folder, rows):
