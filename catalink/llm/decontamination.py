@@ -12,11 +12,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from catalink.llm.words import Words, shingles, slices, split_words
+from catalink.llm.words import Words, shingles, slices, split_words, text_bytes
 
 #: Words in a seed. Of this many neighbouring n-grams of an item, the rarest is a seed, and so
 #: is any that no more than FEW documents hold, or one in COMMON.
@@ -34,26 +35,46 @@ LEAST_SCORE = 0.5
 ITEMS = 20_000
 #: Words of an item that are aligned as one; a longer item counts by its parts.
 ITEM_WORDS = 256
+#: Characters of scripts written without blanks. Each counts as a word, and two as much as one
+#: word of other scripts.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
-def _grams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text and place of each n-gram."""
-    hashes, owners = shingles(words, SEED)
-    firsts = np.searchsorted(owners, np.arange(len(words.bounds) - 1))
-    return hashes, owners, np.arange(len(hashes)) - firsts[owners]
+def _words(texts: pa.Array) -> Words:
+    """Words of texts, those without blanks cut into characters."""
+    raw = text_bytes(texts)[0]
+    # These scripts take three bytes or more a character, none of which begins like a dash or quote.
+    if ((raw >= 0xE0) & (raw != 0xE2)).any():
+        texts = pc.replace_substring_regex(texts, f"({UNSPACED})", r" \1 ")
+    return split_words(texts)
+
+
+def _grams(words: Words, lengths: Iterable[int] = (SEED,)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and place of each n-gram of the given lengths."""
+    parts = []
+    for length in lengths:
+        hashes, owners = shingles(words, length)
+        firsts = np.searchsorted(owners, np.arange(len(words.bounds) - 1))
+        parts.append((hashes, owners, np.arange(len(hashes)) - firsts[owners]))
+    hashes, owners, places = map(np.concatenate, zip(*parts))
+    return hashes, owners, places
 
 
 class Items:
     """Benchmark passages with their n-grams, ready for lookup."""
 
     def __init__(self, texts: pa.Array, ids: np.ndarray):
-        words = split_words(texts)
+        words = _words(texts)
         parts = np.maximum(-(-words.counts // ITEM_WORDS), 1)
         owner = np.repeat(np.arange(len(parts)), parts)
         part = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
         begins = words.bounds[owner] + part * ITEM_WORDS
         self.ids = ids[owner]
         self.sizes = np.minimum(words.bounds[owner + 1] - begins, ITEM_WORDS)
+        unspaced = pc.count_substring_regex(texts, UNSPACED).to_numpy(zero_copy_only=False)
+        self.least = LEAST_MATCH * (1 + unspaced / np.maximum(words.counts, 1))[owner]
+        # An item too short for a seed of full length is known by all its words.
+        self.lengths = np.unique(np.clip(self.sizes, 1, SEED)).tolist()
         self.words = np.zeros((len(owner), max(1, self.sizes.max(initial=1))), dtype=np.uint64)
         for row, begin, size in zip(self.words, begins, self.sizes):
             row[:size] = words.hashes[begin : begin + size]
@@ -64,18 +85,20 @@ class Items:
         self.distinct = np.unique(hashes)
 
     def keep_rare(self, counts: np.ndarray, documents: int) -> None:
-        """Keep as seeds the n-grams that are rare, or the rarest among their neighbours."""
+        """Keep as seeds the n-grams that are rare, or the rarest among their neighbours. Items of
+        fewer words than a seed are looked for only where they are rare."""
         count = counts[np.searchsorted(self.distinct, self.hashes)]
         group = self.items * (ITEM_WORDS + 1) + self.places // NEIGHBOURS
         order = np.lexsort((count, group))
         first = np.ones(len(order), dtype=bool)
         first[1:] = group[order][1:] != group[order][:-1]
+        first &= self.sizes[self.items[order]] >= SEED
         seeds = order[first | (count[order] <= max(FEW, documents // COMMON))]
         self.order = seeds[np.argsort(self.hashes[seeds], kind="stable")]
 
     def candidates(self, words: Words) -> np.ndarray:
         """(text, item, first word of a window) wherever enough seeds lie close together."""
-        hashes, owners, places = _grams(words)
+        hashes, owners, places = _grams(words, self.lengths)
         known = self.hashes[self.order]
         low, high = np.searchsorted(known, hashes, "left"), np.searchsorted(known, hashes, "right")
         at = np.flatnonzero(high > low)
@@ -120,7 +143,7 @@ class Items:
         for i in range(0, len(found), 2_000):
             part = found[i : i + 2_000]
             scores = self.align(words, part)
-            enough = scores >= np.minimum(LEAST_SCORE, LEAST_MATCH / np.maximum(self.sizes[part[:, 1]], 1))
+            enough = scores >= np.minimum(LEAST_SCORE, self.least[part[:, 1]] / np.maximum(self.sizes[part[:, 1]], 1))
             for (text, item, _), score in zip(part[enough].tolist(), scores[enough].tolist()):
                 key = (text, int(self.ids[item]))
                 if score > best.get(key, 0):
@@ -137,7 +160,7 @@ def _count_grams(docs: DataFrame, items: Items) -> tuple[np.ndarray, int]:
         for batch in batches:
             documents += batch.num_rows
             for part in slices(batch):
-                hashes, owners, _ = _grams(split_words(part.column("text")))
+                hashes, owners, _ = _grams(_words(part.column("text")), items.lengths)
                 at = np.minimum(np.searchsorted(items.distinct, hashes), max(0, len(total) - 1))
                 hit = items.distinct[at] == hashes if len(total) else np.zeros(0, bool)
                 pairs = np.unique(owners[hit] * len(total) + at[hit])
@@ -176,7 +199,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def find(batches: Iterable[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch):
-                    rows = items.leaks(split_words(part.column("text")))
+                    rows = items.leaks(_words(part.column("text")))
                     text, item, score = zip(*rows) if rows else ((), (), ())
                     doc_id = part.column("doc_id").take(pa.array(text, pa.int64()))
                     yield pa.record_batch({"doc_id": doc_id, "item_id": pa.array(item, pa.int64()), "score": pa.array(score, pa.float64())})
@@ -194,7 +217,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 for part in slices(batch):
                     clean = np.ones(part.num_rows, dtype=bool)
-                    clean[[text for text, _, _ in items.leaks(split_words(part.column("text")))]] = False
+                    clean[[text for text, _, _ in items.leaks(_words(part.column("text")))]] = False
                     yield part.filter(pa.array(clean))
 
         docs = docs.mapInArrow(keep, T.StructType(docs.schema.fields))

@@ -26,6 +26,9 @@ KEY_BITS = STEP + TEXT_BITS + DOC_BITS
 #: keep equal texts together.
 SLACK = 0.001
 GROUP_SLACK = 0.02
+#: Groups of equal texts that a cut may move to one side whole, before it takes the nearest
+#: place between two groups instead.
+MOVES = 4
 
 DIMENSIONS = ("lang", "source", "size")
 
@@ -41,6 +44,21 @@ class Node:
     before: int = 0
     cut: int | None = None
     bits: int = field(default=KEY_BITS)
+    moved: dict[bool, list[int]] = field(default_factory=lambda: {True: [], False: []})
+    moved_left: int = 0
+
+    @property
+    def goal(self) -> float:
+        """Bytes that belong on the left of the cut."""
+        return self.total * (self.shards // 2) / self.shards
+
+    def is_moved(self, left: bool) -> Column:
+        """Whether a row's text was moved to that side."""
+        text = F.shiftright(F.col(self.key), DOC_BITS).bitwiseAND((1 << TEXT_BITS) - 1)
+        return text.isin(self.moved[left]) if self.moved[left] else F.lit(False)
+
+    def is_left(self) -> Column:
+        return ((F.col(self.key) < self.cut) & ~self.is_moved(False)) | self.is_moved(True)
 
 
 def _text_order(name: str) -> Column:
@@ -98,41 +116,57 @@ def _find_medians(points: DataFrame, nodes: list[Node], slack: float) -> None:
     for node in nodes:
         if not node.total:
             node.cut, node.key = 0, keys[0]
-    while waiting := [n for n in nodes if n.cut is None]:
-        shift = waiting[0].bits - STEP
+    while open_nodes := [n for n in nodes if n.cut is None]:
+        # Nodes that started anew after a move have more bits left than others; they go first.
+        shift = max(n.bits for n in open_nodes) - STEP
+        waiting = [n for n in open_nodes if n.bits == shift + STEP]
         key = _choose(waiting, lambda _, n: F.col(n.key))
         low = _choose(waiting, lambda _, n: F.lit(n.low))
         bin_ = F.shiftright(key - low, shift).alias("bin")
-        inside = (key >= low) & (F.shiftright(key - low, shift) < (1 << STEP))
+        free = _choose(waiting, lambda _, n: ~(n.is_moved(True) | n.is_moved(False)))
+        inside = free & (key >= low) & (F.shiftright(key - low, shift) < (1 << STEP))
         bins = points.where(inside).groupBy(_choose(waiting, lambda i, _: F.lit(i)).alias("node"), bin_)
         sums: dict[int, list[tuple[int, int]]] = {}
         for n, b, size in sorted(bins.agg(F.sum("size")).collect()):
             sums.setdefault(n, []).append((b, size))
         for i, node in enumerate(waiting):
-            _narrow(node, sums[i], shift, slack)
+            _narrow(node, sums.get(i, []), shift, slack)
 
 
 def _narrow(node: Node, bins: list[tuple[int, int]], shift: int, slack: float) -> None:
-    """Move to the bin that holds the median, and cut there once that is close enough."""
-    goal = node.total * (node.shards // 2) / node.shards
+    """Move to the bin that holds the median, and cut there once that is close enough.
+
+    A group of equal texts across the median goes to one side whole, and the median of the
+    other rows is searched anew; only a group larger than a shard is cut by document.
+    """
     for at, size in bins:
-        if node.before + size >= goal:
+        if node.before + size >= node.goal:
             break
         node.before += size
+    else:
+        node.cut = node.low + (1 << (shift + STEP))
+        return
     node.low += at << shift
     node.bits = shift
-    near = min(goal - node.before, node.before + size - goal)
-    whole_texts = shift == DOC_BITS
-    if near <= slack * node.total / node.shards * (GROUP_SLACK / SLACK if whole_texts else 1) or not shift:
-        node.cut = node.low + (1 << shift) * (node.before + size - goal < goal - node.before)
+    shard = node.total / node.shards
+    near = min(node.goal - node.before, node.before + size - node.goal)
+    one_group = shift == DOC_BITS and size <= shard
+    moves = sum(map(len, node.moved.values()))
+    if near <= (GROUP_SLACK if shift == DOC_BITS else slack) * shard or not shift or (one_group and moves == MOVES):
+        node.cut = node.low + (1 << shift) * (node.before + size - node.goal < node.goal - node.before)
+    elif one_group:
+        left = node.moved_left + size <= node.goal
+        node.moved[left].append((node.low >> DOC_BITS) & ((1 << TEXT_BITS) - 1))
+        node.moved_left += size * left
+        node.before, node.low, node.bits = node.moved_left, 0, KEY_BITS
 
 
 def sharded(docs: DataFrame, shards: int = 24) -> DataFrame:
     """Per document: doc_id, size (UTF-8 bytes and 8 more), text_crc32, law, shard, slot and
     grown_shard (null: adding a shard moves documents in any shard).
 
-    Shards get near equal bytes. Equal texts stay in one shard, unless their group is so
-    large that the bytes would be uneven; it is then split by document. A null text counts as
+    Shards get near equal bytes. Equal texts stay in one shard, unless their group has more
+    bytes than a shard; it is then split by document. A null text counts as
     empty, a null language or source comes before all others, and repeated rows each take a
     slot. Other columns are ignored; no document gives no rows.
     """
@@ -142,7 +176,7 @@ def sharded(docs: DataFrame, shards: int = 24) -> DataFrame:
         _find_medians(points, parents, SLACK)
         children = []
         for n in parents:
-            left, below = n.shards // 2, F.col(n.key) < n.cut
+            left, below = n.shards // 2, n.is_left()
             children += [Node(n.shard, left, n.test & below), Node(n.shard + left, n.shards - left, n.test & ~below)]
         nodes = [n for n in nodes if n.shards == 1] + children
     dealt = points.select("doc_id", "size", "text_crc32", _choose(nodes, lambda _, n: F.lit(n.shard)).alias("shard"))

@@ -112,6 +112,19 @@ def test_shards_are_even_and_slots_have_no_gaps(spark, none):
     assert sharding.sharded(none.selectExpr("*", "'en' lang", "'s' source")).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_outgrow_it(spark):
+    # Made-up groups of two to sixty copies, some near a shard in size, and one of many shards.
+    rows = [(200 * g + i, sentence(g, 30 + 5 * (g % 40))) for g in range(400) for i in range(60 if g % 50 == 0 else 2 + g % 3)]
+    rows += [(100_000 + i, "one text in many shards") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' lang", "'s' source")
+    found = sharding.sharded(docs, 24).toPandas()
+    size = found.groupby("shard")["size"].sum()
+    assert found["size"].sum() == sum(len(t.encode()) + 8 for _, t in rows) and len(found) == len(rows)
+    assert len(size) == 24 and size.max() < 1.1 * size.mean() and size.min() > 0.9 * size.mean()
+    groups = found.groupby("text_crc32").agg(shards=("shard", "nunique"), bytes=("size", "sum"))
+    assert set(groups[groups["shards"] > 1]["bytes"] > size.mean()) == {True}
+
+
 def test_near_duplicates_join_copies_and_edits(docs, none):
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicates.near_duplicates(docs).collect()}
     assert [found[i][1] for i in (1, 2, 3, 7, 8, 9)] == [1, 1, 1, 7, 7, 9]
@@ -163,6 +176,17 @@ def test_benchmark_items_are_found_in_part_and_with_many_edits(spark):
     assert [r["doc_id"] for r in decontamination.without_leaks(docs, items).collect()] == [2]
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    # Made-up items of one and two words, and in scripts without blanks.
+    chinese, thai = "湖面结冰的时候有多少只灰鹭站在岸边", "มีนกกี่ตัวยืนอยู่ริมทะเลสาบ"
+    items = spark.createDataFrame([(1, "quokka telemetry"), (2, "zyzzyva"), (3, chinese), (4, thai), (5, "a pen")], "item_id long, text string")
+    common = [(100 + i, f"{sentence(i, 20)} a pen {sentence(i + 500, 9)}") for i in range(150)]
+    texts = [f"see quokka telemetry now {sentence(1, 9)}", "The Zyzzyva.", "a zyzzyva", f"他问道{chinese}然后走了", f"{thai}ครับ", "quokka and telemetry", "他问道湖面上有多少只船"]
+    docs = spark.createDataFrame([*enumerate(texts), *common], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaked_items(docs, items).collect()}
+    assert found == {(0, 1), (2, 2), (3, 3), (4, 4)}
+
+
 def test_nearest_vectors_are_exact_on_small_tables(spark):
     rng = np.random.default_rng(0)
     vectors = [(i, rng.normal(size=8).round(1).tolist()) for i in range(250)]
