@@ -2,28 +2,55 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.operators import history, ingest
-from catalink.plans.ingest import accepted_fetches, bronze_upsert, merge_into_raw
+from catalink.plans.ingest import accepted_fetches, bronze_upsert
+from catalink.sinks import snapshots
 from catalink.sinks.lake import Lake, fresh_root
 from catalink.sinks.scratch import saved
 from catalink.sources.landed import read_landed
 
 
+def merge_fetches(spark: SparkSession, path: str, accepted: DataFrame, version: int, at) -> tuple[int, int, int, int]:
+    """Merge accepted fetches as the next version of the raw table whose history is at ``path``.
+
+    Rows of keys without a new payload stay, whether or not their landing files still exist.
+    Returns the numbers of inserted and replaced keys, of replaced keys whose payload text
+    changed, and of rows after the merge. Merging the same fetches again changes no payload.
+    """
+    current = snapshots.snapshot_as_of(spark, path, version=version - 1)
+    batch = saved(ingest.upsert_batch(accepted))
+    held = batch.join(current.select("entity_id", F.lit(True).alias("known"), F.col("raw_json").alias("old")), "entity_id", "left")
+    known = F.col("known").isNotNull()
+    counts = held.agg(F.count_if(~known), F.count_if(known), F.count_if(known & ~F.col("old").eqNullSafe(F.col("raw_json")))).first()
+    snapshots.merge_snapshot(batch, path, version, at)
+    rows = snapshots.snapshot_history(spark, path).where(F.col("version") == version).first()["n_rows"]
+    return (*counts, rows)
+
+
 def merge_runs(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
     """Merge every crawl run's accepted fetches into the lake's raw table, in the order of the runs.
 
-    Each merge starts from the table as the one before left it; the first finds the landed raw
-    table if the lake has none. Returns (run_id, inserted, replaced, changed, table_rows).
-    Fetches are validated once for all runs.
+    Each merge starts from the table as the one before left it and writes only its own rows; the
+    first finds the landed raw table if the lake has none. The lake's table is replaced once, when
+    all runs are merged, so a job that breaks off leaves it as it was. Returns (run_id, inserted,
+    replaced, changed, table_rows). Fetches are validated once for all runs.
     """
-    runs = read_landed(spark, root, "ingest_runs").orderBy("started_at", "run_id").select("run_id").collect()
+    runs = read_landed(spark, root, "ingest_runs").orderBy("started_at", "run_id").select("run_id", "started_at").collect()
     accepted = saved(accepted_fetches(spark, root).select("run_id", "key", "body", "fetched_at", "fetch_id"))
-    if lake.current_path("bronze", "raw_entities") is None:
-        lake.write_table(read_landed(spark, root, "raw_entities"), "bronze", "raw_entities")
-    report = [(r["run_id"], *merge_into_raw(lake, accepted.where(F.col("run_id") == r["run_id"]))) for r in runs]
+    loaded = lake.current_path("bronze", "raw_entities") is not None
+    raw = lake.read_table("bronze", "raw_entities") if loaded else read_landed(spark, root, "raw_entities")
+    path = f"{lake.root}/bronze/raw_entities_merges/{uuid.uuid4().hex}"
+    snapshots.append_snapshot(raw, path, 0, raw.select(F.max("ingested_at")).scalar())
+    report = [
+        (r["run_id"], *merge_fetches(spark, path, accepted.where(F.col("run_id") == r["run_id"]), i, r["started_at"]))
+        for i, r in enumerate(runs, start=1)
+    ]
+    lake.write_table(snapshots.snapshot_as_of(spark, path, version=len(runs)).drop("version"), "bronze", "raw_entities")
     return spark.createDataFrame(report, "run_id bigint, inserted bigint, replaced bigint, changed bigint, table_rows bigint")
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from catalink.operators import ingest
 from catalink.sinks.lake import Lake, fresh_root
-from catalink.sinks.scratch import saved
 from catalink.sources.landed import read_fetches, read_landed
 
 #: Batch time stamped on the envelope when none is given.
@@ -45,23 +44,6 @@ def bronze_envelope(spark: SparkSession, root: str, batch_ts: _dt.datetime = DEF
     return ingest.bronze_envelope(accepted_fetches(spark, root), batch_ts)
 
 
-def merge_into_raw(lake: Lake, accepted: DataFrame) -> tuple[int, int, int, int]:
-    """Merge accepted fetches into the lake's current raw table.
-
-    Rows of keys without a new payload stay, whether or not their landing files still exist.
-    Returns the numbers of inserted and replaced keys, of replaced keys whose payload text
-    changed, and of rows after the merge. Merging the same fetches again changes no payload.
-    """
-    current = lake.read_table("bronze", "raw_entities")
-    batch = saved(ingest.upsert_batch(accepted))
-    held = batch.join(current.select("entity_id", F.col("raw_json").alias("old")), "entity_id", "left")
-    known = F.col("old").isNotNull()
-    counts = held.agg(F.count_if(~known), F.count_if(known), F.count_if(known & (F.col("old") != F.col("raw_json")))).first()
-    if counts[0] + counts[1]:
-        lake.write_table(ingest.bronze_upsert(current, batch), "bronze", "raw_entities")
-    return (*counts, lake.read_table("bronze", "raw_entities").count())
-
-
 def bronze_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The raw table after merging every accepted fetch (latest per key wins)."""
     target = read_landed(spark, root, "raw_entities")

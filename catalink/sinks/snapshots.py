@@ -37,7 +37,7 @@ def _summed(digests: DataFrame, prefix: str) -> DataFrame:
     """One row per key that tells its rows from other rows, whatever their order."""
     total = F.sum(F.col("digest").cast("decimal(20,0)"))
     return digests.groupBy(F.col("key").alias(f"{prefix}_key")).agg(
-        F.struct(F.count("digest"), F.coalesce(total, F.lit(0))).alias(prefix), F.lit(True).alias(f"in_{prefix}")
+        F.struct(F.count("digest").alias("n"), F.coalesce(total, F.lit(0)).alias("total")).alias(prefix), F.lit(True).alias(f"in_{prefix}")
     )
 
 
@@ -48,22 +48,37 @@ def append_snapshot(df: DataFrame, path: str, version: int, written_at, key: str
     and other columns than those of the earlier versions. Repeated keys, repeated rows and NULL
     keys are kept as they are.
     """
+    _append(df, path, version, written_at, key, others_stay=False)
+
+
+def merge_snapshot(batch: DataFrame, path: str, version: int, written_at, key: str = "entity_id") -> None:
+    """Append a version in which the batch's rows take the place of those with the same key.
+
+    Rows of other keys stay. Only the batch's rows that differ are written; the table's own files
+    are left alone, and of their columns only keys and digests are read. Refuses what
+    ``append_snapshot`` refuses.
+    """
+    _append(batch, path, version, written_at, key, others_stay=True)
+
+
+def _append(df: DataFrame, path: str, version: int, written_at, key: str, others_stay: bool) -> None:
     spark = df.sparkSession
-    newest = _versions(spark, path).agg(F.max("version")).first()[0]
+    newest, held = _versions(spark, path).agg(F.max("version"), F.max_by("n_rows", "version")).first()
     if newest is not None and version <= newest:
         raise ValueError(f"snapshot version {version} is not above version {newest} at {path}")
     rows = df.select(F.col(key).alias("key"), F.xxhash64(*df.columns).alias("digest"), F.struct(*df.columns).alias("row"))
     now = rows.select("key", "digest").persist()
     try:
         if newest is None:
-            changes = rows
+            changes, n_rows = rows, now.count()
         else:
             before = _last_changes(spark, path, newest)
             if before.select("row.*").columns != df.columns:
                 raise ValueError(f"the history at {path} has other columns")
-            both = _summed(before, "old").join(_summed(now, "new"), F.col("old_key").eqNullSafe(F.col("new_key")), "full")
-            nothing = F.struct(F.lit(0).cast("long"), F.lit(0).cast("decimal(30,0)"))
-            differs = ~F.coalesce("old", nothing).eqNullSafe(F.coalesce("new", nothing))
+            both = _summed(before, "old").join(_summed(now, "new"), F.col("old_key").eqNullSafe(F.col("new_key")), "right" if others_stay else "full")
+            old_n, new_n = (F.coalesce(f"{side}.n", F.lit(0)) for side in ("old", "new"))
+            n_rows = held + (both.agg(F.sum(new_n - old_n)).first()[0] or 0)
+            differs = (old_n != new_n) | (F.col("old.total") != F.col("new.total"))
             changed = both.where(differs)
             gone = changed.where(F.col("in_new").isNull()).select(F.col("old_key").alias("key"))
             changes = rows.join(changed.where("in_new"), F.col("key").eqNullSafe(F.col("new_key")), "left_semi")
@@ -74,7 +89,7 @@ def append_snapshot(df: DataFrame, path: str, version: int, written_at, key: str
         entry = spark.range(1, numPartitions=1).select(
             F.lit(int(version)).cast("long").alias("version"),
             stamp.cast("timestamp").alias("written_at"),
-            F.lit(now.count()).cast("long").alias("n_rows"),
+            F.lit(n_rows).cast("long").alias("n_rows"),
             F.lit(write).alias("write"),
         )
         entry.write.mode("append").parquet(f"{path}/versions")

@@ -15,11 +15,12 @@ from catalink.functions.json import is_json_object
 from catalink.operators import history, ingest, normalize, quality
 from catalink.plans import changes, explore, gold
 from catalink.plans.catalogue import Catalogue
-from catalink.plans.ingest import merge_into_raw, run_ingest
+from catalink.plans.ingest import run_ingest
 from catalink.plans.jobs import run_silver
 from catalink.plans.published import PublishedCatalogue, answers
 from catalink.plans.serving import run_export
 from catalink.schema import REQUIRED_KEYS
+from catalink.sinks import snapshots
 from catalink.sinks.lake import Lake
 from catalink.sources.landed import read_landed
 from catalink.streaming import fetches, mart
@@ -127,9 +128,26 @@ def test_entities_stay_without_their_landing_files(spark, scratch):
     run_ingest(spark, data_dir("sf0.001"), lake, fail_on_gate=False)
     assert set(before) <= set(lake.read_table("bronze", "raw_entities").select("entity_id").collect())
     again = ingest.accepted_fetches(ingest.validate_fetches(read_landed(spark, data_dir("sf0.001"), "detail_fetches")))
-    merge_into_raw(lake, again)
-    inserted, replaced, changed, _ = merge_into_raw(lake, again)
+    path = f"{lake.root}/merges"
+    snapshots.append_snapshot(lake.read_table("bronze", "raw_entities"), path, 0, TS)
+    changes.merge_fetches(spark, path, again, 1, TS)
+    inserted, replaced, changed, rows = changes.merge_fetches(spark, path, again, 2, TS)
     assert (inserted, changed) == (0, 0) and replaced > 0
+    assert set(before) <= set(snapshots.snapshot_as_of(spark, path, version=2).select("entity_id").collect()) and rows >= len(before)
+
+
+def test_runs_merge_into_the_lake_at_once(spark, landed, scratch):
+    root, runs, accepted, raw = landed
+    lake = lake_in(spark, scratch)
+    table_rows = changes.merge_runs(spark, root, lake).agg(F.max("table_rows")).first()[0]
+    ids = {r["run_id"] for r in runs}
+    want = {key: r["raw_json"] for key, r in raw.items()}
+    for run in sorted(runs, key=lambda r: (r["started_at"], r["run_id"])):
+        own = [(r["fetched_at"], r["fetch_id"], key, r["body"]) for key, r in accepted if r["run_id"] == run["run_id"]]
+        want |= {key: body for _, _, key, body in sorted(own)}
+    got = lake.read_table("bronze", "raw_entities").collect()
+    assert ids and len(got) == len(want) == table_rows
+    assert {r["entity_id"]: r["raw_json"] for r in got} == want
 
 
 def test_reconciliation_has_each_status(spark):

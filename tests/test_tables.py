@@ -91,6 +91,21 @@ def test_a_broken_off_snapshot_is_never_read(spark, scratch):
     assert [tuple(r) for r in snapshots.snapshot_as_of(spark, path, version=1).collect()] == [(1, 1, "a")]
 
 
+def test_a_merge_writes_its_own_rows_only(spark, scratch):
+    path = _fresh(scratch, "history")
+    table = spark.range(2_000).select(F.col("id").alias("entity_id"), F.concat(F.lit("text "), "id").alias("raw_json"))
+    snapshots.append_snapshot(table, path, 0, dt.datetime(2025, 3, 1))
+    files = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/changes/*/*.parquet")}
+    batch = spark.createDataFrame([(5, "text 5"), (6, "other"), (9_000, "new")], "entity_id bigint, raw_json string")
+    snapshots.merge_snapshot(batch, path, 1, dt.datetime(2025, 3, 2))
+    assert files.items() <= {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/changes/*/*.parquet")}.items()
+    assert spark.read.parquet(f"{path}/changes").count() == 2_000 + 2
+    got = snapshots.snapshot_as_of(spark, path, version=1).drop("version")
+    assert sorted(got.collect()) == sorted(ingest.bronze_upsert(table, batch).collect())
+    snapshots.merge_snapshot(batch.limit(0), path, 2, dt.datetime(2025, 3, 3))
+    assert {r.version: r.n_rows for r in snapshots.snapshot_history(spark, path).collect()} == {0: 2_000, 1: 2_001, 2: 2_001}
+
+
 def _land(spark, folder, rows):
     spark.createDataFrame(rows, LANDED_SCHEMAS["detail_fetches"]).coalesce(1).write.mode("append").parquet(folder)
 
