@@ -57,6 +57,8 @@ CLASSES = ["none", "unknown", *NOTICES]
 #: Corpus paragraphs that the training uses at most, about, and copies of each notice.
 SAMPLE_DOCS = 2_000
 SAMPLE_PARAGRAPHS = 5_000
+#: Characters of a training paragraph at most, to bound the sample; longer ones are not used.
+LONGEST_SAMPLE = 20_000
 COPIES = 20
 #: Least probability of being a licence, and least share of a notice's word pairs present.
 LEAST_PROBABILITY = 0.5
@@ -176,7 +178,9 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     """
     lines = thinned(docs.select("doc_id", "text"), SAMPLE_DOCS).select(F.explode(F.split("text", "\n")).alias("line"))
     plain = lines.where("trim(line) != '' and not lower(line) rlike 'licen[sc]e|copyright|permission'")
-    model = train([r["line"] for r in plain.select(F.substring("line", 1, 2_000).alias("line")).limit(SAMPLE_PARAGRAPHS).collect()])
+    # Chosen by a hash, so that neither the order of the rows nor a frequent line decides.
+    chosen = plain.where(F.length("line") <= LONGEST_SAMPLE).distinct().orderBy(F.xxhash64("line"), "line").limit(SAMPLE_PARAGRAPHS)
+    model = train([r["line"] for r in chosen.collect()])
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = (pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64())

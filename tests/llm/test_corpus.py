@@ -269,6 +269,14 @@ def test_licence_notices_are_named(docs, none):
     assert licences.licence_notices(none).count() == 0
 
 
+def test_licence_models_do_not_depend_on_the_order_of_rows(spark):
+    # Made-up documents: more distinct lines than the training takes, and one line in most of them.
+    rows = [(i, "\n".join(["the same first line", *(sentence(10 * i + k, 6) for k in range(8)), "under the MIT License"[: 21 * (i % 9 == 0)]])) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, other = (sorted(licences.licence_notices(docs.orderBy(order).coalesce(3)).collect()) for order in (F.asc("doc_id"), F.desc("doc_id")))
+    assert one == other and {r["doc_id"] for r in one} == set(range(0, 900, 9))
+
+
 def test_stages_leave_columns_of_any_name_alone(spark, tmp_path):
     # Made-up rows whose columns are named like what the stages add.
     labels = [(i, int(i % 2), int(i % 3 == 0)) for i in range(40)]
