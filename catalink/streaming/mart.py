@@ -43,10 +43,7 @@ def start_mart_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, avai
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        read_id = payload(F.col("body"))["id"]
-        validated = ingest.validate_fetches(batch)
-        unread = F.when(F.col("reason").isNull() & read_id.isNull(), "bad_id").otherwise(F.col("reason"))
-        validated = validated.withColumn("reason", unread).persist()
+        validated = ingest.refuse_text_ids(ingest.validate_fetches(batch)).persist()
         try:
             ingest.fetch_rejections(validated).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
             latest = ingest.latest_per_key(ingest.accepted_fetches(validated))
