@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalink.sinks.lake import Lake, read_if_there
@@ -61,6 +61,43 @@ def merge_snapshot(batch: DataFrame, path: str, version: int, written_at, key: s
     _append(batch, path, version, written_at, key, others_stay=True)
 
 
+def merge_snapshots(batches: DataFrame, path: str, times: dict[int, object], key: str = "entity_id") -> None:
+    """Append several versions at once, each as ``merge_snapshot`` would after the one before.
+
+    ``batches`` has the rows of all versions, told apart by its column ``version``; ``times`` has
+    the time of every new version, also of those without rows. Each row is compared with the one
+    its key had before and written at most once, however many versions there are.
+    """
+    spark = batches.sparkSession
+    columns = [c for c in batches.columns if c != "version"]
+    newest, held = _versions(spark, path).agg(F.max("version"), F.max_by("n_rows", "version")).first()
+    if newest is None or min(times) <= newest:
+        raise ValueError(f"the new versions must be above an earlier one at {path}, whose newest is {newest}")
+    before = _last_changes(spark, path, newest)
+    if before.select("row.*").columns != columns:
+        raise ValueError(f"the history at {path} has other columns")
+    rows = batches.select("version", F.col(key).alias("key"), F.xxhash64(*columns).alias("digest"), F.struct(*columns).alias("row"))
+    total = F.coalesce(F.sum(F.col("digest").cast("decimal(20,0)")), F.lit(0))
+    states = before.select(F.lit(newest).alias("version"), "key", "digest").unionByName(rows.select("version", "key", "digest"))
+    states = states.groupBy("version", "key").agg(F.struct(F.count("digest").alias("n"), total.alias("total")).alias("now"))
+    steps = states.withColumn("old", F.lag("now").over(Window.partitionBy("key").orderBy("version"))).where(F.col("version") > newest)
+    steps = steps.where(~F.col("old").eqNullSafe(F.col("now"))).select("version", F.col("key").alias("of"), (F.col("now.n") - F.coalesce("old.n", F.lit(0))).alias("more")).persist()
+    try:
+        more = {r["version"]: r["more"] for r in steps.groupBy("version").agg(F.sum("more").alias("more")).collect()}
+        write = f"write-{uuid.uuid4().hex}"
+        changed = rows.join(steps.withColumnRenamed("version", "at"), (F.col("version") == F.col("at")) & F.col("key").eqNullSafe(F.col("of")), "left_semi")
+        named = changed.select("key", "digest", "row", F.concat(F.lit(f"{write}-"), "version").alias("write"))
+        # Rebalancing gives each version few files of even size.
+        named.hint("rebalance", "write").write.mode("append").partitionBy("write").parquet(f"{path}/changes")
+        entries = []
+        for version, at in sorted(times.items()):
+            held += more.get(version, 0)
+            entries.append((version, at, held, f"{write}-{version}"))
+        spark.createDataFrame(entries, VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    finally:
+        steps.unpersist()
+
+
 def _append(df: DataFrame, path: str, version: int, written_at, key: str, others_stay: bool) -> None:
     spark = df.sparkSession
     newest, held = _versions(spark, path).agg(F.max("version"), F.max_by("n_rows", "version")).first()
