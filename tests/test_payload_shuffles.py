@@ -25,6 +25,17 @@ def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("query", [plans.payload_required_keys])
+def test_checks_of_payloads_leave_them_where_they_are(spark, query):
+    found = plan(query(spark, data_dir("sf0.001")))
+    assert "first(body" not in found
+
+
+def test_only_refused_bodies_are_sorted_by_fetch(spark):
+    found = plan(plans.fetch_rejections(spark, data_dir("sf0.001")))
+    assert found.index("first(body") < found.index("Filter")
+
+
 def test_many_merges_at_once_are_the_merges_one_by_one(spark, scratch):
     at = {v: TS + dt.timedelta(days=v) for v in range(1, 9)}
     rows = [(v, 10 * v + k, k, f"text {v // 3 if k else v}", at[v]) for v in at if v != 4 for k in range(v % 3 + 2)]
