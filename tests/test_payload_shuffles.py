@@ -36,6 +36,10 @@ def test_only_refused_bodies_are_sorted_by_fetch(spark):
     assert found.index("first(body") < found.index("Filter")
 
 
+def test_accepted_payloads_are_dealt_to_many_tasks(spark):
+    assert re.search(rf"RepartitionByExpression \[fetch_id#\d+L\], {PAYLOAD_PARTS}", plan(plans.bronze_envelope(spark, data_dir("sf0.001"))))
+
+
 def test_many_merges_at_once_are_the_merges_one_by_one(spark, scratch):
     at = {v: TS + dt.timedelta(days=v) for v in range(1, 9)}
     rows = [(v, 10 * v + k, k, f"text {v // 3 if k else v}", at[v]) for v in at if v != 4 for k in range(v % 3 + 2)]
