@@ -25,7 +25,7 @@ def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [plans.payload_required_keys, plans.ingest_failure_gate])
+@pytest.mark.parametrize("query", [plans.payload_required_keys, plans.ingest_failure_gate, changes.entity_history])
 def test_checks_of_payloads_leave_them_where_they_are(spark, query):
     found = plan(query(spark, data_dir("sf0.001")))
     assert "first(body" not in found
