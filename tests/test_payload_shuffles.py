@@ -36,7 +36,7 @@ def test_only_refused_bodies_are_sorted_by_fetch(spark):
     assert found.index("first(body") < found.index("Filter")
 
 
-@pytest.mark.parametrize("query", [plans.bronze_upsert])
+@pytest.mark.parametrize("query", [plans.bronze_upsert, changes.catalogue_changes])
 def test_the_latest_fetch_is_chosen_without_its_body(spark, query):
     found = plan(query(spark, data_dir("sf0.001")))
     assert "max(struct(" in found and not re.search(r"max\(struct\([^)]*body", found)
