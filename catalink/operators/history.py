@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from catalink.functions.json import payload
 from catalink.operators.normalize import dim_entity
 from catalink.schema import FAMILIES
+from catalink.sources.landed import dealt
 
 FACTS = "array<struct<field:string,value:string>>"
 ATTRIBUTES = ("name", "flag", "release_date", "image_url")
@@ -75,7 +76,7 @@ def catalogue_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     before = old.select("entity_id", F.col("raw_json").alias("before"))
     after = new.select("entity_id", F.col("raw_json").alias("after"))
-    touched = before.join(after, "entity_id", "full").where(~F.col("before").eqNullSafe(F.col("after")))
+    touched = dealt(before, "entity_id").join(dealt(after, "entity_id"), "entity_id", "full").where(~F.col("before").eqNullSafe(F.col("after")))
     none = F.array().cast(FACTS)
     facts = touched.select("entity_id", *(F.coalesce(payload_facts(payload(F.col(c))), none).alias(c) for c in ("before", "after")))
 
