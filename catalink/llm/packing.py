@@ -83,7 +83,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int) -> DataFrame:
         coder = encoder(definition)
         for batch in batches:
             for rows in slices(batch, limit=1 << 22):
-                texts = [np.append(ids, END).astype("<u4") for ids in coder.encode(rows.column("text").to_pylist())]
+                texts = [np.append(ids, END).astype("<u4") for ids in coder.encode(rows.column("text"))]
                 sizes = np.array([len(ids) for ids in texts])
                 pieces = -(-sizes // capacity)
                 owner = np.repeat(np.arange(len(sizes)), pieces)

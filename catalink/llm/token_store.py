@@ -62,7 +62,7 @@ def encoded(docs: DataFrame, definition: str) -> DataFrame:
         end = np.array([END], dtype=coder.ids).tobytes()
         for batch in batches:
             for rows in slices(batch, limit=1 << 22):
-                texts = [ids.tobytes() + end for ids in coder.encode(rows.column("text").to_pylist())]
+                texts = [ids.tobytes() + end for ids in coder.encode(rows.column("text"))]
                 yield pa.record_batch({"doc_id": rows.column("doc_id"), "ids": pa.array(texts, pa.binary())})
 
     return saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary"), "zstd")

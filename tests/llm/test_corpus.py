@@ -64,6 +64,20 @@ def test_piecewise_ids_equal_whole_text_ids(name):
     assert [x.tolist() for x in tokens.encoder(definition).encode(odd)] == [x.ids for x in whole]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_follows_it(name):
+    encoder = tokens.PieceEncoder(tokens.read_tokenizer(None, name))
+    same = ["so word", "so word.", "so word,\nso word", "so word!\nso word:", "so word\nso word"]
+    encoder.encode(same)
+    assert sum("word" in piece for piece in encoder.table) == 1
+
+
+def test_a_text_is_not_cut_by_what_the_next_begins_with():
+    encoder = tokens.PieceEncoder(tokens.read_tokenizer(None, "byte_bpe_50k.json"))
+    encoder.encode(["x  ", "y", "", "z \n ", "y"])
+    assert set(encoder.table) == {"x  ", "y", "z \n "}
+
+
 def test_packed_numbers_come_back():
     numbers = np.array([0, 255, 256, 65_535, 65_536, 1 << 24, (1 << 32) - 1, 3, 7], dtype=np.uint32)
     for n in range(len(numbers) + 1):
