@@ -25,6 +25,15 @@ def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for tables too large to send to every task."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 @pytest.mark.parametrize("query", [plans.payload_required_keys, plans.ingest_failure_gate, changes.entity_history])
 def test_checks_of_payloads_leave_them_where_they_are(spark, query):
     found = plan(query(spark, data_dir("sf0.001")))
@@ -57,6 +66,18 @@ def test_the_latest_bodies_are_shuffled_once_and_to_many_tasks(spark):
     assert re.findall(r"hashpartitioning\(key#\d+L, fetch_id#\d+L, (\d+)\)", found) == [str(PAYLOAD_PARTS)] * 2
 
 
+def test_payloads_that_stay_are_dealt_to_many_tasks(spark, large_tables):
+    target = read_landed(spark, data_dir("sf0.001"), "raw_entities")
+    batch = spark.createDataFrame([(1, "new", TS)], target.schema)
+    found = ingest.bronze_upsert(target, batch)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(entity_id#\d+L, (\d+)\)", found) == [str(PAYLOAD_PARTS)]
+
+
+def test_a_runs_listing_is_not_gathered_in_one_task(spark, large_tables):
+    found = plans.listing_flatten(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\w+) \[run_id#\d+L\], \[run_id#\d+L\], Inner", found) == ["BroadcastHashJoin"]
+
+
 def test_payloads_before_and_after_meet_in_many_tasks(spark):
     found = plan(changes.catalogue_changes(spark, data_dir("sf0.001")))
     assert len(re.findall(rf"RepartitionByExpression \[entity_id#\d+L\], {PAYLOAD_PARTS}", found)) == 2
